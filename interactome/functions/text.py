@@ -109,3 +109,22 @@ def quote_field(c: Column | str) -> Column:
 def format_number(c: Column | str) -> Column:
     """Shortest decimal text of a double that reads back exactly (``1.0``, ``1.0E7``)."""
     return _col(c).cast("double").cast("string")
+
+
+def sql_missing_to_null(column: str) -> str:
+    """DuckDB/ANSI SQL text of :func:`missing_to_null` for one column."""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END"
+
+
+def sql_strip_space(expr: str) -> str:
+    """DuckDB SQL text of :func:`strip_space`."""
+    return f"regexp_replace({expr}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
+
+
+def sql_parse_number(expr: str) -> str:
+    """DuckDB SQL text of :func:`parse_number`."""
+    return (
+        f"CASE WHEN regexp_matches({expr}, '{NUMBER_PATTERN}') "
+        f"THEN TRY_CAST(regexp_extract({expr}, '{NUMBER_PATTERN}', 1) AS DOUBLE) END"
+    )

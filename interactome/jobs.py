@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from interactome.functions import is_number, missing_to_null
 from interactome.operators import design as design_ops
 from interactome.operators import matrix as matrix_ops
 from interactome.operators import overlap as overlap_ops

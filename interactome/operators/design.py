@@ -105,3 +105,45 @@ def design_coverage(report_runs: DataFrame, design: DataFrame) -> DataFrame:
         F.coalesce("n_registrations", F.lit(0)).cast("long").alias("n_registrations"),
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the design queries.
+def _labels_sql() -> str:
+    from interactome.operators.matrix import PREY_RUN_MEANS_SQL
+
+    return f"""WITH means AS ({PREY_RUN_MEANS_SQL}),
+runs AS (SELECT DISTINCT run FROM means),
+latest AS (SELECT run, bait, coalesce(bait_sims, bait) AS bait_sims, condition FROM (
+    SELECT *, row_number() OVER (PARTITION BY run ORDER BY registered_at DESC, sample_id DESC) AS rn
+    FROM run_design WHERE bait IS NOT NULL) WHERE rn = 1),
+labels AS (SELECT r.run, coalesce(l.bait, '{PLACEHOLDER_BAIT}') AS bait,
+                  coalesce(l.bait_sims, '{PLACEHOLDER_BAIT}') AS bait_sims, l.condition
+           FROM runs r LEFT JOIN latest l ON l.run = r.run)"""
+
+
+RUN_BAIT_ASSIGNMENT_SQL = _labels_sql() + " SELECT run, bait, bait_sims, condition FROM labels"
+
+MATRIX_HEADER_ROWS_SQL = _labels_sql() + """
+SELECT 1 AS line_no, concat_ws(chr(9), '#', '#', '#', 'Exps', string_agg(run, chr(9) ORDER BY run)) AS line FROM labels
+UNION ALL SELECT 2, concat_ws(chr(9), '#', '#', '#', 'Baits', string_agg(bait, chr(9) ORDER BY run)) FROM labels
+UNION ALL SELECT 3, concat_ws(chr(9), 'Prey', '#', 'Length', 'BaitSims', string_agg(bait_sims, chr(9) ORDER BY run)) FROM labels"""
+
+DESIGN_CONFLICTS_SQL = """
+SELECT run, count(*) AS n_registrations, count(DISTINCT {'b': bait, 's': bait_sims}) AS n_labels,
+       arg_max(bait, (registered_at, sample_id)) AS chosen_bait
+FROM run_design GROUP BY run HAVING count(DISTINCT {'b': bait, 's': bait_sims}) >= 2"""
+
+
+def _design_coverage_sql() -> str:
+    from interactome.functions.text import sql_missing_to_null
+
+    return f"""
+WITH rep AS (SELECT run, count(*) AS n_rows FROM (SELECT {sql_missing_to_null('run')} AS run FROM peptide_report)
+             WHERE run IS NOT NULL GROUP BY run),
+     reg AS (SELECT run, count(*) AS n_registrations FROM run_design GROUP BY run)
+SELECT coalesce(rep.run, reg.run) AS run, rep.run IS NOT NULL AS in_report, reg.run IS NOT NULL AS in_design,
+       coalesce(reg.n_registrations, 0) AS n_registrations, coalesce(rep.n_rows, 0) AS n_rows
+FROM rep FULL OUTER JOIN reg ON rep.run = reg.run"""
+
+
+DESIGN_COVERAGE_SQL = _design_coverage_sql()

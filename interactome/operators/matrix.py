@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from interactome.functions import format_number, quote_field
 from interactome.operators.indexing import dense_product, number_rows
+from interactome.operators.reshape import OBSERVATIONS_SQL
 
 # More distinct runs than this cannot be written as one matrix line per prey.
 MAX_MATRIX_RUNS = 100_000
@@ -113,3 +114,23 @@ def matrix_body(means: DataFrame, lengths: DataFrame, runs: list[str], first_lin
     line = F.concat_ws("\t", *parts) if not runs else F.concat_ws("\t", *parts, values)
     body = _cell_map(means).join(lengths, "prey", "left").select("prey", line.alias("line"))
     return number_rows(body, ["prey"], "line_no", first_line).select("line_no", "line")
+
+
+# Reference SQL (DuckDB, tables as views) for the matrix queries.
+_CELLS = f"WITH obs AS ({OBSERVATIONS_SQL}), cells AS (SELECT prey, run, avg(quantity) AS quantity, count(*) AS n_obs, count(*) FILTER (WHERE quantified) AS n_quantified FROM obs WHERE prey IS NOT NULL AND run IS NOT NULL GROUP BY prey, run), lengths AS (SELECT prey, avg(length) AS length FROM obs WHERE prey IS NOT NULL GROUP BY prey)"
+
+PREY_RUN_MEANS_SQL = f"{_CELLS} SELECT prey, run, quantity, n_obs FROM cells"
+
+PREY_LENGTHS_SQL = f"{_CELLS} SELECT prey, length FROM lengths"
+
+PREY_RUN_ROW_COUNTS_SQL = f"{_CELLS} SELECT prey, run, n_obs, n_quantified FROM cells"
+
+PREY_RUN_MATRIX_SQL = f"""{_CELLS}
+SELECT p.prey, r.run, coalesce(c.quantity, 0.0) AS quantity, l.length
+FROM (SELECT DISTINCT prey FROM cells) p CROSS JOIN (SELECT DISTINCT run FROM cells) r
+LEFT JOIN cells c ON c.prey = p.prey AND c.run = r.run
+LEFT JOIN lengths l ON l.prey = p.prey"""
+
+PREY_DETECTION_FREQUENCY_SQL = f"""{_CELLS}
+SELECT prey, count(*) AS n_runs, count(*) / (SELECT count(DISTINCT run) FROM cells) AS run_share
+FROM cells GROUP BY prey"""

@@ -223,3 +223,101 @@ def overlap_table(
         kept_sets = restrict_sets(sets, kept)
     ranked = rank_intersections(exclusive_intersections(kept_sets), n_intersections)
     return ranked, kept
+
+
+# Reference SQL (DuckDB, tables as views) for the overlap queries.
+def _ws(expr: str) -> str:
+    from interactome.functions.text import sql_strip_space
+
+    return sql_strip_space(expr)
+
+
+_CLEAN_SCORES = f"SELECT {_ws('bait')} AS bait, {_ws('prey')} AS prey, prey_gene, CASE WHEN isnan(score) OR lower(CAST(score AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE score END AS score FROM interaction_scores"
+_SETS = f"""WITH scores AS ({_CLEAN_SCORES}),
+hits AS (SELECT bait, prey FROM scores WHERE score >= 0.75),
+sets AS (SELECT DISTINCT bait, prey FROM hits),
+combos AS (SELECT prey, CAST(count(*) AS INTEGER) AS degree, string_agg(bait, '&' ORDER BY bait) AS sets FROM sets GROUP BY prey),
+inter AS (SELECT sets, degree, count(*) AS size FROM combos GROUP BY sets, degree)"""
+
+FILTER_HITS_SQL = f"{_SETS} SELECT bait, prey FROM hits"
+
+PREY_SETS_SQL = f"{_SETS} SELECT bait, prey FROM sets"
+
+SET_SIZES_SQL = f"""{_SETS}
+SELECT b.bait, coalesce(s.size, 0) AS size
+FROM (SELECT bait FROM scores UNION SELECT bait FROM bait_panels) b
+LEFT JOIN (SELECT bait, count(*) AS size FROM sets GROUP BY bait) s ON s.bait = b.bait"""
+
+MEMBERSHIP_MATRIX_SQL = f"""{_SETS}
+SELECT p.prey, b.bait, CAST(CASE WHEN s.prey IS NULL THEN 0 ELSE 1 END AS INTEGER) AS member
+FROM (SELECT DISTINCT prey FROM sets) p CROSS JOIN (SELECT DISTINCT bait FROM scores) b
+LEFT JOIN sets s ON s.prey = p.prey AND s.bait = b.bait"""
+
+EXCLUSIVE_INTERSECTIONS_SQL = f"{_SETS} SELECT sets, degree, size FROM inter"
+
+TOP_SETS_SQL = f"""{_SETS}
+SELECT CAST(row_number() OVER (ORDER BY size DESC, bait) AS INTEGER) AS rank, bait, size FROM (
+  SELECT b.bait, coalesce(s.size, 0) AS size FROM (SELECT DISTINCT bait FROM scores) b
+  LEFT JOIN (SELECT bait, count(*) AS size FROM sets GROUP BY bait) s ON s.bait = b.bait)
+ORDER BY size DESC, bait LIMIT 5"""
+
+_RANKED = "SELECT CAST(row_number() OVER (ORDER BY size DESC, degree, sets) AS INTEGER) AS rank, sets, degree, size FROM inter"
+
+RANK_INTERSECTIONS_SQL = f"{_SETS} SELECT * FROM ({_RANKED}) WHERE rank <= 40"
+
+SCORES_TO_OVERLAP_UNLIMITED_SQL = f"{_SETS} {_RANKED}"
+
+SCORES_TO_OVERLAP_TABLE_SQL = f"""{_SETS},
+kept AS (SELECT bait FROM (SELECT b.bait, coalesce(s.size, 0) AS size FROM (SELECT DISTINCT bait FROM scores) b
+         LEFT JOIN (SELECT bait, count(*) AS size FROM sets GROUP BY bait) s ON s.bait = b.bait)
+         ORDER BY size DESC, bait LIMIT 5),
+kc AS (SELECT prey, CAST(count(*) AS INTEGER) AS degree, string_agg(bait, '&' ORDER BY bait) AS sets
+       FROM sets WHERE bait IN (SELECT bait FROM kept) GROUP BY prey),
+ki AS (SELECT sets, degree, count(*) AS size FROM kc GROUP BY sets, degree)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY size DESC, degree, sets) AS INTEGER) AS rank, sets, degree, size FROM ki)
+WHERE rank <= 40"""
+
+PANEL_BAIT_OVERLAP_SQL = f"""{_SETS},
+members AS (SELECT DISTINCT panel_id, bait FROM bait_panels),
+sized AS (SELECT m.panel_id, m.bait, coalesce(s.size, 0) AS size FROM members m
+          LEFT JOIN (SELECT bait, count(*) AS size FROM sets GROUP BY bait) s ON s.bait = m.bait),
+kept AS (SELECT panel_id, bait FROM (SELECT *, row_number() OVER (PARTITION BY panel_id ORDER BY size DESC, bait) AS r FROM sized) WHERE r <= 5),
+pc AS (SELECT k.panel_id, s.prey, CAST(count(*) AS INTEGER) AS degree, string_agg(s.bait, '&' ORDER BY s.bait) AS sets
+       FROM kept k JOIN sets s ON s.bait = k.bait GROUP BY k.panel_id, s.prey),
+pi AS (SELECT panel_id, sets, degree, count(*) AS size FROM pc GROUP BY panel_id, sets, degree)
+SELECT panel_id, rank, sets, degree, size FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY panel_id ORDER BY size DESC, degree, sets) AS INTEGER) AS rank FROM pi)
+WHERE rank <= 40"""
+
+PREY_HIT_DEGREE_SQL = f"{_SETS} SELECT prey, degree, sets FROM combos"
+
+BAIT_EXCLUSIVE_PREYS_SQL = f"{_SETS} SELECT sets AS bait, prey FROM combos WHERE degree = 1"
+
+BAIT_PAIR_SHARED_PREYS_SQL = f"""{_SETS},
+sizes AS (SELECT bait, count(*) AS size FROM sets GROUP BY bait),
+shared AS (SELECT a.bait AS bait_a, b.bait AS bait_b, count(*) AS shared FROM sets a JOIN sets b
+           ON a.prey = b.prey AND a.bait < b.bait GROUP BY a.bait, b.bait)
+SELECT bait_a, bait_b, shared, sa.size AS size_a, sb.size AS size_b, shared / (sa.size + sb.size - shared) AS jaccard
+FROM shared JOIN sizes sa ON sa.bait = bait_a JOIN sizes sb ON sb.bait = bait_b"""
+
+HIT_COUNTS_BY_THRESHOLD_SQL = f"""{_SETS},
+best AS (SELECT bait, prey, max(score) AS score FROM scores GROUP BY bait, prey),
+t AS (SELECT unnest([0.50, 0.55, 0.60, 0.65, 0.70, 0.75, 0.80, 0.85, 0.90, 0.95]::DOUBLE[]) AS threshold)
+SELECT b.bait, t.threshold, count(*) FILTER (WHERE best.score >= t.threshold) AS n_preys
+FROM (SELECT DISTINCT bait FROM scores) b CROSS JOIN t JOIN best ON best.bait = b.bait
+GROUP BY b.bait, t.threshold"""
+
+TOP_SCORED_PREYS_PER_BAIT_SQL = f"""{_SETS}
+SELECT bait, rank, prey, score FROM (
+  SELECT bait, prey, score, CAST(row_number() OVER (PARTITION BY bait ORDER BY score DESC, prey) AS INTEGER) AS rank
+  FROM (SELECT bait, prey, max(score) AS score FROM scores WHERE score IS NOT NULL GROUP BY bait, prey))
+WHERE rank <= 10"""
+
+DUPLICATE_SCORE_PAIRS_SQL = f"""{_SETS}
+SELECT bait, prey, count(*) AS n_rows, count(DISTINCT score) AS n_scores, min(score) AS min_score, max(score) AS max_score,
+       coalesce(bool_or(score >= 0.75), false) AS passes,
+       coalesce(bool_or(score >= 0.75), false) AND coalesce(bool_or(score < 0.75), false) AS splits
+FROM scores GROUP BY bait, prey HAVING count(*) > 1"""
+
+PAIR_BEST_SCORES_SQL = f"""{_SETS}
+SELECT bait, prey, min(prey_gene) AS prey_gene, max(score) AS score, count(*) AS n_rows FROM scores GROUP BY bait, prey"""

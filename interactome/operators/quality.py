@@ -96,3 +96,62 @@ def run_name_cleanup(report: DataFrame, remove: str) -> DataFrame:
     named = per_run.withColumn("cleaned_run", clean_run_name("raw_run", remove))
     merged = named.groupBy("cleaned_run").agg(F.count(F.lit(1)).alias("n_merged"))
     return named.join(merged, "cleaned_run").select("raw_run", "cleaned_run", "n_merged", "n_rows")
+
+
+# Reference SQL (DuckDB, tables as views) for the quality queries.
+def _obs() -> str:
+    from interactome.operators.reshape import OBSERVATIONS_SQL
+
+    return OBSERVATIONS_SQL
+
+
+def _clean_runs() -> str:
+    from interactome.functions.text import sql_missing_to_null
+
+    return f"SELECT *, {sql_missing_to_null('run')} AS clean_run FROM peptide_report"
+
+
+def _num(expr: str) -> str:
+    from interactome.functions.text import sql_parse_number
+
+    return sql_parse_number(expr)
+
+
+RUN_SUMMARY_SQL = f"""
+WITH rows AS (SELECT clean_run AS run, count(*) AS n_rows,
+                     count(*) FILTER (WHERE {_num('quantity')} IS NULL) AS n_unquantified,
+                     count(DISTINCT source_file) AS n_files
+              FROM ({_clean_runs()}) WHERE clean_run IS NOT NULL GROUP BY clean_run),
+     obs AS ({_obs()})
+SELECT r.run, r.n_rows, r.n_unquantified, coalesce(p.n_preys, 0) AS n_preys, r.n_files
+FROM rows r LEFT JOIN (SELECT run, count(DISTINCT prey) AS n_preys FROM obs WHERE prey IS NOT NULL GROUP BY run) p
+ON p.run = r.run"""
+
+REPEATED_REPORT_ROWS_SQL = """
+SELECT source_file, landed_at, run, accessions, mol_weight, quantity, av_log2_quantity, genes, precursor_id, count(*) AS copies
+FROM peptide_report GROUP BY ALL HAVING count(*) > 1"""
+
+REEXPORTED_RUNS_SQL = f"""
+SELECT clean_run AS run, count(DISTINCT source_file) AS n_files, min(landed_at) AS first_landed,
+       max(landed_at) AS last_landed, arg_max(source_file, (landed_at, source_file)) AS latest_file
+FROM ({_clean_runs()}) WHERE clean_run IS NOT NULL GROUP BY clean_run HAVING count(DISTINCT source_file) > 1"""
+
+UNPARSABLE_QUANTITIES_SQL = f"""
+SELECT quantity AS value, count(*) AS n_rows FROM peptide_report
+WHERE quantity IS NOT NULL AND {_num('quantity')} IS NULL GROUP BY quantity"""
+
+KEY_WHITESPACE_VARIANTS_SQL = f"""
+WITH obs AS ({_obs()})
+SELECT prey, list_sort(list(DISTINCT raw_member)) AS raw_forms, count(*) AS n_rows
+FROM obs WHERE raw_member IS NOT NULL GROUP BY prey HAVING count(DISTINCT raw_member) >= 2"""
+
+INCONSISTENT_PREY_LENGTHS_SQL = f"""
+WITH obs AS ({_obs()})
+SELECT prey, count(DISTINCT length) AS n_lengths, min(length) AS min_length, max(length) AS max_length,
+       avg(length) AS mean_length
+FROM obs WHERE prey IS NOT NULL AND length IS NOT NULL GROUP BY prey HAVING count(DISTINCT length) >= 2"""
+
+RUN_NAME_CLEANUP_SQL = f"""
+WITH r AS (SELECT clean_run AS raw_run, replace(clean_run, 'p4100_op1_', '') AS cleaned_run, count(*) AS n_rows
+           FROM ({_clean_runs()}) WHERE clean_run IS NOT NULL GROUP BY clean_run)
+SELECT raw_run, cleaned_run, count(*) OVER (PARTITION BY cleaned_run) AS n_merged, n_rows FROM r"""

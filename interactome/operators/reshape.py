@@ -20,6 +20,8 @@ from interactome.functions import (
     parse_number,
     strip_space,
 )
+from interactome.functions.text import sql_missing_to_null, sql_parse_number, sql_strip_space
+from interactome.sources.tables import REPORT_COLUMNS
 
 
 def _has_delimiter(columns: Sequence[str], delimiter: str) -> Column:
@@ -142,3 +144,50 @@ def observations(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         parsed_quantity.isNotNull().alias("quantified"),
         *keep,
     )
+
+
+def _clean_report_sql() -> str:
+    cols = ", ".join(f"{sql_missing_to_null(c)} AS {c}" for c in REPORT_COLUMNS)
+    return f"SELECT source_file, landed_at, {cols} FROM peptide_report"
+
+
+def _members_sql() -> str:
+    return f"""
+    SELECT *,
+      CASE WHEN is_split THEN coalesce(string_split(accessions, ';'), [NULL::VARCHAR]) ELSE [accessions] END AS acc_m,
+      CASE WHEN is_split THEN coalesce(string_split(mol_weight, ';'), [NULL::VARCHAR]) ELSE [mol_weight] END AS mw_m
+    FROM (SELECT *, coalesce(contains(accessions, ';'), false) OR coalesce(contains(mol_weight, ';'), false) AS is_split
+          FROM ({_clean_report_sql()}))"""
+
+
+def _observations_sql() -> str:
+    return f"""
+    SELECT source_file, landed_at, run, {sql_strip_space('acc')} AS prey, acc AS raw_member, position,
+           {sql_parse_number('mw')} AS weight,
+           coalesce({sql_parse_number('quantity')}, 0.0) AS quantity,
+           floor({sql_parse_number('mw')} / 110) AS length,
+           {sql_parse_number('quantity')} IS NOT NULL AS quantified
+    FROM (SELECT source_file, landed_at, run, quantity,
+                 unnest(acc_m) AS acc, unnest(mw_m) AS mw, unnest(generate_series(1, len(acc_m))) AS position
+          FROM ({_members_sql()}) WHERE len(acc_m) = len(mw_m))"""
+
+
+# Reference SQL (DuckDB, tables as views) for the clean observations.
+OBSERVATIONS_SQL = _observations_sql()
+
+# Reference SQL for the rows whose member lists differ in length.
+SPLIT_MISMATCHES_SQL = f"""
+SELECT source_file, run, accessions, mol_weight, quantity, precursor_id,
+       CAST(len(acc_m) AS INTEGER) AS n_accessions, CAST(len(mw_m) AS INTEGER) AS n_weights
+FROM ({_members_sql()}) WHERE len(acc_m) <> len(mw_m)"""
+
+# Reference SQL for the report expanded by protein-group member.
+SPLIT_PROTEIN_GROUPS_SQL = f"""
+SELECT source_file, landed_at, run,
+       CASE WHEN is_split THEN {sql_strip_space('acc')} ELSE acc END AS accession,
+       CASE WHEN is_split THEN {sql_strip_space('mw')} ELSE mw END AS mol_weight,
+       CAST(position AS INTEGER) AS position, CAST(n AS INTEGER) AS n_members,
+       quantity, av_log2_quantity, genes, precursor_id
+FROM (SELECT *, unnest(acc_m) AS acc, unnest(mw_m) AS mw, unnest(generate_series(1, len(acc_m))) AS position,
+             len(acc_m) AS n
+      FROM ({_members_sql()}) WHERE len(acc_m) = len(mw_m))"""
