@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from interactome.functions import parse_number
 from interactome.operators import design as design_ops
+from interactome.operators import graph as graph_ops
+from interactome.operators import profiles as profile_ops
+from interactome.operators import scoring as scoring_ops
+from interactome.operators import sketches as sketch_ops
 from interactome.operators import matrix as matrix_ops
 from interactome.operators import overlap as overlap_ops
 from interactome.operators import quality as quality_ops
@@ -319,3 +324,62 @@ def key_whitespace_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inconsistent_prey_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preys whose observations disagree on length."""
     return quality_ops.inconsistent_lengths(observations(_report(spark, tables_dir)))
+
+
+# The matrix through the design ------------------------------------------------------
+
+
+def control_background_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each matrix prey's mean intensity over the control runs."""
+    return profile_ops.control_background(_means(spark, tables_dir), _run_labels(spark, tables_dir))
+
+
+def bait_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs and observed preys per bait label."""
+    return profile_ops.bait_run_counts(_means(spark, tables_dir), _run_labels(spark, tables_dir))
+
+
+def hit_intensity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each significant pair's prey intensity over the bait's own runs."""
+    return profile_ops.hit_intensity_profile(
+        _sets(spark, tables_dir), _means(spark, tables_dir), _run_labels(spark, tables_dir)
+    )
+
+
+def interaction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducibility, abundance, specificity and combined score per bait-prey pair."""
+    stats = _stats(spark, tables_dir)
+    means = matrix_ops.prey_run_means(stats)
+    labels = design_ops.assign_baits(matrix_ops.matrix_runs(means), _design(spark, tables_dir))
+    return scoring_ops.interaction_scores(means, matrix_ops.prey_lengths(stats), labels)
+
+
+def bait_prey_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the significant bait-prey graph."""
+    return graph_ops.bait_prey_components(_sets(spark, tables_dir))
+
+
+# Estimates for very large screens ----------------------------------------------------
+
+
+def approx_distinct_preys_per_bait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct significant preys per bait."""
+    return sketch_ops.approx_distinct_per_group(overlap_ops.filter_hits(_scores(spark, tables_dir)), "bait", "prey")
+
+
+def approx_run_intensity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch quartiles of the measured quantities per run."""
+    rows = _report(spark, tables_dir).filter(F.col("run").isNotNull())
+    values = rows.select("run", parse_number("quantity").alias("value"))
+    return sketch_ops.approx_quartiles(values, "run", "value")
+
+
+def approx_frequent_preys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preys holding at least 1% of all observations."""
+    obs = observations(_report(spark, tables_dir)).filter(F.col("prey").isNotNull())
+    return sketch_ops.frequent_items(obs, "prey", 0.01)
+
+
+def approx_bait_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bait pairs with similar prey sets, found and estimated by MinHash."""
+    return sketch_ops.similar_pairs(_sets(spark, tables_dir), "bait", "prey")

@@ -233,11 +233,12 @@ def _ws(expr: str) -> str:
 
 
 _CLEAN_SCORES = f"SELECT {_ws('bait')} AS bait, {_ws('prey')} AS prey, prey_gene, CASE WHEN isnan(score) OR lower(CAST(score AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE score END AS score FROM interaction_scores"
-_SETS = f"""WITH scores AS ({_CLEAN_SCORES}),
+SETS_CTES = f"""scores AS ({_CLEAN_SCORES}),
 hits AS (SELECT bait, prey FROM scores WHERE score >= 0.75),
 sets AS (SELECT DISTINCT bait, prey FROM hits),
 combos AS (SELECT prey, CAST(count(*) AS INTEGER) AS degree, string_agg(bait, '&' ORDER BY bait) AS sets FROM sets GROUP BY prey),
 inter AS (SELECT sets, degree, count(*) AS size FROM combos GROUP BY sets, degree)"""
+_SETS = "WITH " + SETS_CTES
 
 FILTER_HITS_SQL = f"{_SETS} SELECT bait, prey FROM hits"
 
