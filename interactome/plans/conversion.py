@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from interactome.functions import clean_run_name
@@ -26,6 +26,7 @@ from interactome.operators.matrix import (
     sorted_runs,
 )
 from interactome.operators.reshape import observations, split_mismatches
+from interactome.sources.tsv import read_report_files
 from interactome.sources.sinks import write_lines, write_table
 from interactome.sources.tables import checkpoint_root, clean_report
 
@@ -130,3 +131,14 @@ def quarantine_mismatched_groups(
     lines = matrix_lines(matrix_parts(clean), design, max_runs)
     write_lines(lines, target)
     return lines
+
+
+def tsv_report_to_matrix_file(
+    spark: SparkSession,
+    input_paths: str | list[str],
+    target: str,
+    design: DataFrame | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """The conversion from its real entry point: a folder of report exports to one matrix file."""
+    return report_to_matrix_file(read_report_files(spark, input_paths, multi_line), target, design=design)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from interactome.operators import overlap as ops
+from interactome.sources.tsv import read_score_files
 from interactome.sources.sinks import write_table
 
 
@@ -70,3 +71,13 @@ def panel_overlap(
     w_rank = Window.partitionBy("panel_id").orderBy(F.col("size").desc(), F.col("degree").asc(), F.col("sets").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w_rank)).filter(F.col("rank") <= n_intersections)
     return ranked.select("panel_id", "rank", "sets", "degree", "size")
+
+
+def tsv_scores_to_overlap_table(
+    spark: SparkSession,
+    input_paths: str | list[str],
+    target: str | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
+    """The overlap analysis from its real entry point: the scorer's result files to the ranked table."""
+    return scores_to_overlap_table(read_score_files(spark, input_paths, multi_line), target)

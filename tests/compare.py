@@ -76,3 +76,20 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+def _same_field(a: str, b: str) -> bool:
+    if a == b:
+        return True
+    try:
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    except ValueError:
+        return False
+
+
+def assert_same_lines(got: list[str], want: list[str]) -> None:
+    """Tab-separated lines equal field by field, numbers within a relative 1e-9."""
+    assert len(got) == len(want), f"{len(got)} lines, expected {len(want)}"
+    for i, (g, w) in enumerate(zip(got, want)):
+        gf, wf = g.split("\t"), w.split("\t")
+        assert len(gf) == len(wf) and all(_same_field(a, b) for a, b in zip(gf, wf)), f"line {i + 1}: {g!r} != {w!r}"
