@@ -39,12 +39,16 @@ PLACEHOLDER_BAIT = "[INSERT BAIT]"
 # Average mass of one amino-acid residue in daltons; weight // 110 estimates length.
 RESIDUE_MASS = 110
 
-# Unicode white space (plus the ASCII separators 0x1C-0x1F), written as an
-# explicit class so that Java and RE2 regular expressions agree on it.
-WHITESPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Code points stripped from keys: Unicode white space plus the ASCII
+# separators 0x1C-0x1F (what str.strip() removes).
+WHITESPACE_CODEPOINTS = (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x1C, 0x1D, 0x1E, 0x1F, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODEPOINTS)
+# The same set as a regular-expression class that Java and RE2 both read.
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{c:04X}}}" for c in WHITESPACE_CODEPOINTS) + "]"
 
 # A number: optional space, sign, digits with optional fraction or a fraction
 # alone, optional exponent, optional space.  Group 1 is the number itself.
@@ -62,8 +66,12 @@ def missing_to_null(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove surrounding Unicode white space (tabs, no-break spaces...)."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove surrounding Unicode white space (tabs, no-break spaces...).
+
+    A character-set trim, not a regular expression: it runs on the raw UTF-8
+    bytes inside generated code.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_number(c: Column | str) -> Column:
@@ -76,9 +84,9 @@ def is_number(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """The text as a double, or null when it is not a number."""
-    c = _col(c)
-    return F.when(is_number(c), F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double"))
+    """The text as a double, or null when it is not a number (one regex evaluation)."""
+    found = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
+    return F.when(found != "", found.try_cast("double"))
 
 
 def estimate_length(weight: Column | str, residue_mass: int = RESIDUE_MASS) -> Column:

@@ -24,7 +24,8 @@ from interactome.operators.reshape import observations, split_mismatches as _spl
 from interactome.operators.reshape import split_protein_groups as _split_protein_groups
 from interactome.plans import conversion
 from interactome.plans import overlap_analysis
-from interactome.sources.tables import clean_report, load_table, scratch_path
+from interactome.sources.tables import clean_report, load_table, scratch_path, spread
+from interactome.sources.tables import materialize as materialize_table
 
 # Literal removed from run names by the dialog-driven conversion in the examples.
 EXAMPLE_RUN_PREFIX = "p4100_op1_"
@@ -33,7 +34,11 @@ EXAMPLE_BAIT_RULE = r"_\d+_([^_]+)_r\d+(\.raw)?$"
 
 
 def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_report(load_table(spark, tables_dir, "peptide_report"))
+    return clean_report(spread(load_table(spark, tables_dir, "peptide_report")))
+
+
+def _raw_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(load_table(spark, tables_dir, "peptide_report"))
 
 
 def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,8 +49,17 @@ def _design(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "run_design")
 
 
-def _stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matrix_ops.cell_stats(observations(_report(spark, tables_dir)))
+def _stats(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
+    """Grouped (prey, run) cells of the report.
+
+    Jobs that read the cells in several branches materialize them once (a
+    table in the shared folder): the branches prune different columns,
+    so Spark could not share one scan between them otherwise.
+    """
+    stats = matrix_ops.cell_stats(observations(_report(spark, tables_dir)))
+    if materialize:
+        stats = materialize_table(stats, "cells")
+    return stats
 
 
 def _means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,8 +74,8 @@ def _score_baits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlap_ops.clean_scores(_scores(spark, tables_dir)).select("bait").distinct()
 
 
-def _run_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    means = _means(spark, tables_dir)
+def _run_labels(spark: SparkSession, tables_dir: str, means: DataFrame | None = None) -> DataFrame:
+    means = _means(spark, tables_dir) if means is None else means
     return design_ops.assign_baits(matrix_ops.matrix_runs(means), _design(spark, tables_dir))
 
 
@@ -106,13 +120,13 @@ def prey_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prey_run_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense long matrix with absent cells as 0.0 and each prey's length."""
-    stats = _stats(spark, tables_dir)
+    stats = _stats(spark, tables_dir, materialize=True)
     return matrix_ops.prey_run_matrix(matrix_ops.prey_run_means(stats), matrix_ops.prey_lengths(stats))
 
 
 def prey_intensity_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per prey, intensities aligned with the runs in binary order."""
-    stats = _stats(spark, tables_dir)
+    stats = _stats(spark, tables_dir, materialize=True)
     means = matrix_ops.prey_run_means(stats)
     runs = matrix_ops.sorted_runs(means)
     return matrix_ops.prey_intensity_vectors(means, matrix_ops.prey_lengths(stats), runs)
@@ -127,7 +141,7 @@ def prey_run_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prey_detection_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many matrix runs detect each prey, and the share of all runs."""
-    return quality_ops.detection_frequency(_means(spark, tables_dir))
+    return quality_ops.detection_frequency(matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True)))
 
 
 # Runs, baits and the header -------------------------------------------------
@@ -169,7 +183,7 @@ def run_name_cleanup(spark: SparkSession, tables_dir: str, remove: str = EXAMPLE
 def report_to_matrix_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headless conversion into one matrix file; fails on malformed groups."""
     target = scratch_path(spark, "matrix")
-    return conversion.report_to_matrix_file(load_table(spark, tables_dir, "peptide_report"), target)
+    return conversion.report_to_matrix_file(_raw_report(spark, tables_dir), target)
 
 
 def report_to_matrix_file_clean_runs(
@@ -177,14 +191,14 @@ def report_to_matrix_file_clean_runs(
 ) -> DataFrame:
     """The conversion with a literal removed from every run name first."""
     target = scratch_path(spark, "matrix")
-    return conversion.report_to_matrix_file(load_table(spark, tables_dir, "peptide_report"), target, remove=remove)
+    return conversion.report_to_matrix_file(_raw_report(spark, tables_dir), target, remove=remove)
 
 
 def labelled_matrix_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conversion with bait labels from the design in the header."""
     target = scratch_path(spark, "matrix")
     return conversion.report_to_matrix_file(
-        load_table(spark, tables_dir, "peptide_report"), target, design=_design(spark, tables_dir)
+        _raw_report(spark, tables_dir), target, design=_design(spark, tables_dir)
     )
 
 
@@ -193,7 +207,7 @@ def quarantine_mismatched_groups(spark: SparkSession, tables_dir: str) -> DataFr
     target = scratch_path(spark, "matrix")
     quarantine = scratch_path(spark, "quarantine")
     return conversion.quarantine_mismatched_groups(
-        load_table(spark, tables_dir, "peptide_report"), target, quarantine
+        _raw_report(spark, tables_dir), target, quarantine
     )
 
 
@@ -331,24 +345,25 @@ def inconsistent_prey_lengths(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def control_background_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each matrix prey's mean intensity over the control runs."""
-    return profile_ops.control_background(_means(spark, tables_dir), _run_labels(spark, tables_dir))
+    means = matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True))
+    return profile_ops.control_background(means, _run_labels(spark, tables_dir, means))
 
 
 def bait_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs and observed preys per bait label."""
-    return profile_ops.bait_run_counts(_means(spark, tables_dir), _run_labels(spark, tables_dir))
+    means = matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True))
+    return profile_ops.bait_run_counts(means, _run_labels(spark, tables_dir, means))
 
 
 def hit_intensity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each significant pair's prey intensity over the bait's own runs."""
-    return profile_ops.hit_intensity_profile(
-        _sets(spark, tables_dir), _means(spark, tables_dir), _run_labels(spark, tables_dir)
-    )
+    means = matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True))
+    return profile_ops.hit_intensity_profile(_sets(spark, tables_dir), means, _run_labels(spark, tables_dir, means))
 
 
 def interaction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducibility, abundance, specificity and combined score per bait-prey pair."""
-    stats = _stats(spark, tables_dir)
+    stats = _stats(spark, tables_dir, materialize=True)
     means = matrix_ops.prey_run_means(stats)
     labels = design_ops.assign_baits(matrix_ops.matrix_runs(means), _design(spark, tables_dir))
     return scoring_ops.interaction_scores(means, matrix_ops.prey_lengths(stats), labels)

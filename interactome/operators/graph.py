@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from interactome.sources.tables import checkpoint_root
+from interactome.sources.tables import materialize
 
 # Label propagation needs about half the graph's diameter in rounds; this
 # bounds the diameter the job accepts before it gives up.
@@ -18,18 +18,18 @@ def bait_prey_components(sets: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     Minimum-label propagation on the bipartite graph: each round a prey takes
     the least label of its baits and a bait the least label of its preys.  Each
     round is two joins and two partial aggregations over the edge list; the
-    bait labels are checkpointed to cut the lineage, and the loop stops when
-    no label changes.  A bait-prey text coincidence does not merge nodes: the
+    bait labels are written as a table each round to cut the lineage, and the
+    loop stops when no label changes.  A bait-prey text coincidence does not merge nodes: the
     two kinds are kept apart.
     """
-    spark = sets.sparkSession
-    checkpoint_root(spark)
-    edges = sets.select("bait", "prey").distinct().checkpoint(eager=True)
+    edges = materialize(sets.select("bait", "prey").distinct(), "edges")
     bait_label = edges.select("bait").distinct().withColumn("label", F.col("bait"))
     prey_label = None
     for _ in range(max_rounds):
         prey_label = edges.join(bait_label, "bait").groupBy("prey").agg(F.min("label").alias("label"))
-        new_bait = edges.join(prey_label, "prey").groupBy("bait").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        new_bait = materialize(
+            edges.join(prey_label, "prey").groupBy("bait").agg(F.min("label").alias("label")), "labels"
+        )
         changed = new_bait.join(bait_label.withColumnRenamed("label", "_old"), "bait").filter(
             F.col("label") != F.col("_old")
         ).limit(1).count()

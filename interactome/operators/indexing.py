@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from interactome.sources.tables import checkpoint_root
+from interactome.sources.tables import materialize
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], column: str = "line_no", start: int = 1) -> DataFrame:
@@ -20,16 +20,16 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], column: str = "lin
     The rows are range-partitioned and sorted within partitions; each row's
     number is its partition's offset (a running sum over one count per
     partition) plus its place inside the partition.  The tagged rows are
-    checkpointed first, so the partition ids that the offsets refer to are
-    fixed and the lineage is cut.  ``order`` must be a total order.
+    written once as a table first, so the partition ids that the offsets
+    refer to are stored values and the lineage is cut.  ``order`` must be a
+    total order.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "numbered",
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

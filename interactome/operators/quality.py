@@ -6,28 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from interactome.functions import clean_run_name, is_number, strip_space
-from interactome.operators.reshape import observations, split_aligned
+from interactome.operators.reshape import member_counts, split_aligned
 
 
 def run_summary(report: DataFrame) -> DataFrame:
     """Per run: report rows, unquantified rows, distinct preys and distinct files.
 
-    Row counts come from the report rows; prey counts from the observations,
-    so mismatched rows count as rows but add no preys.  Both groupings are by
-    run and meet in one join of per-run rows.
+    One scan and one grouping: each row is expanded into its protein-group
+    members (a mismatched row into a single empty member), so it counts once
+    as a row through its first member and adds its stripped members to the
+    distinct preys.
     """
-    rows = report.filter(F.col("run").isNotNull())
-    obs = observations(rows).select("run", "prey")
-    per_run_rows = rows.groupBy("run").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(~F.coalesce(is_number("quantity"), F.lit(False))).alias("n_unquantified"),
-        F.count_distinct("source_file").alias("n_files"),
-    )
-    per_run_preys = obs.filter(F.col("prey").isNotNull()).groupBy("run").agg(
-        F.count_distinct("prey").alias("n_preys")
+    counted = member_counts(report.filter(F.col("run").isNotNull()))
+    aligned = F.col("_n_accessions") == F.col("_n_mol_weight")
+    members = F.when(aligned, F.col("_m_accessions")).otherwise(F.array(F.lit(None).cast("string")))
+    unquantified = ~F.coalesce(is_number("quantity"), F.lit(False))
+    exploded = counted.select(
+        "run", "source_file", unquantified.alias("_unq"), F.posexplode(members).alias("_pos", "_acc")
     )
-    return per_run_rows.join(per_run_preys, "run", "left").select(
-        "run", "n_rows", "n_unquantified", F.coalesce("n_preys", F.lit(0)).alias("n_preys"), "n_files"
+    first = F.col("_pos") == 0
+    return exploded.groupBy("run").agg(
+        F.count_if(first).alias("n_rows"),
+        F.count_if(first & F.col("_unq")).alias("n_unquantified"),
+        F.count_distinct(strip_space("_acc")).alias("n_preys"),
+        F.count_distinct("source_file").alias("n_files"),
     )
 
 

@@ -28,7 +28,8 @@ from interactome.operators.matrix import (
 from interactome.operators.reshape import observations, split_mismatches
 from interactome.sources.tsv import read_report_files
 from interactome.sources.sinks import write_lines, write_table
-from interactome.sources.tables import checkpoint_root, clean_report
+from interactome.sources.tables import clean_report
+from interactome.sources.tables import materialize as materialize_table
 
 # How many malformed rows an error message lists.
 REPORTED_MISMATCHES = 20
@@ -70,13 +71,12 @@ def matrix_parts(report: DataFrame, materialize: bool = True) -> MatrixParts:
     """Means and lengths from a cleaned report (mismatched rows give no observations).
 
     With ``materialize`` the grouped cells, far smaller than the report, are
-    checkpointed to the shared folder, so the run list, header and body read
+    written once as a table in the shared folder, so the run list, header and body read
     them instead of the report and a lost executor does not re-scan it.
     """
     stats = cell_stats(observations(report))
     if materialize:
-        checkpoint_root(report.sparkSession)
-        stats = stats.checkpoint(eager=True)
+        stats = materialize_table(stats, "cells")
     return MatrixParts(prey_run_means(stats), prey_lengths(stats))
 
 

@@ -26,6 +26,19 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is returned untouched.  A file
+    written as one row group is read by one task, which would then run all
+    the per-row parsing alone; a round-robin shuffle hands it to every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def clean_report(report: DataFrame) -> DataFrame:
     """Turn missing-value tokens into nulls in every text column of a report.
 
@@ -54,3 +67,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint folder for one job's output."""
     return f"{checkpoint_root(spark)}/interactome/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor costs
+    a re-read, not a re-computation) but computes the plan only once and
+    stores it in a compact columnar form.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

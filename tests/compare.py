@@ -43,7 +43,7 @@ def _key(row):
     out = []
     for v in row:
         if isinstance(v, float):
-            out.append((1, float(f"{v:.6g}")))
+            out.append((1, float(f"{v:.10g}")))
         elif v is None:
             out.append((0, 0))
         else:
