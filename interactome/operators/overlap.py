@@ -30,20 +30,19 @@ def clean_scores(scores: DataFrame) -> DataFrame:
     return scores.withColumns(cols)
 
 
-def _passes(threshold: float) -> Column:
-    return F.col("score").isNotNull() & (F.col("score") >= F.lit(threshold))
-
-
 def filter_hits(scores: DataFrame, baits: Sequence[str] | None = None, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Rows scoring at least ``threshold`` (inclusive) for the listed baits, as (bait, prey).
 
     ``baits=None`` means every bait; names match exactly.  Repeated rows stay.
     """
-    clean = clean_scores(scores)
-    keep = _passes(threshold)
+    # The cut-off is tested on the stored column, so it reaches the Parquet scan.
+    passing = scores.filter(
+        F.col("score").isNotNull() & ~F.isnan("score") & (F.col("score") >= F.lit(threshold))
+    )
+    clean = clean_scores(passing.select("bait", "prey"))
     if baits is not None:
-        keep = keep & F.col("bait").isin(list(baits))
-    return clean.filter(keep).select("bait", "prey")
+        clean = clean.filter(F.col("bait").isin(list(baits)))
+    return clean.select("bait", "prey")
 
 
 def prey_sets(hits: DataFrame) -> DataFrame:
