@@ -101,7 +101,21 @@ def prey_intensity_vectors(means: DataFrame, lengths: DataFrame, runs: list[str]
     )
 
 
-def matrix_body(means: DataFrame, lengths: DataFrame, runs: list[str], first_line: int = 4) -> DataFrame:
+def matrix_rows(stats: DataFrame) -> DataFrame:
+    """Per matrix prey, its run-to-mean map and its length, in one grouping of the cells.
+
+    Cells with a null run count for the length only; a prey without any run
+    is not a matrix prey.
+    """
+    cell = F.when(F.col("run").isNotNull(), F.struct("run", (F.col("q_sum") / F.col("n_obs")).alias("quantity")))
+    grouped = stats.groupBy("prey").agg(
+        F.map_from_entries(F.collect_list(cell)).alias("cells"),
+        F.try_divide(F.sum("len_sum"), F.sum("len_n").cast("double")).alias("length"),
+    )
+    return grouped.filter(F.size("cells") > 0)
+
+
+def matrix_body(stats: DataFrame, runs: list[str], first_line: int = 4) -> DataFrame:
     """Body lines of the matrix file, numbered in binary prey order from ``first_line``.
 
     Each line is prey, ``#``, length (empty if null), ``#``, then one mean per
@@ -112,7 +126,7 @@ def matrix_body(means: DataFrame, lengths: DataFrame, runs: list[str], first_lin
     length_text = F.coalesce(format_number("length"), F.lit(""))
     parts = [quote_field("prey"), F.lit("#"), length_text, F.lit("#")]
     line = F.concat_ws("\t", *parts) if not runs else F.concat_ws("\t", *parts, values)
-    body = _cell_map(means).join(lengths, "prey", "left").select("prey", line.alias("line"))
+    body = matrix_rows(stats).select("prey", line.alias("line"))
     return number_rows(body, ["prey"], "line_no", first_line).select("line_no", "line")
 
 

@@ -43,6 +43,7 @@ class MismatchedGroupsError(ValueError):
 class MatrixParts:
     """The pieces of one conversion, all lazily defined DataFrames."""
 
+    stats: DataFrame
     means: DataFrame
     lengths: DataFrame
 
@@ -77,7 +78,7 @@ def matrix_parts(report: DataFrame, materialize: bool = True) -> MatrixParts:
     stats = cell_stats(observations(report))
     if materialize:
         stats = materialize_table(stats, "cells")
-    return MatrixParts(prey_run_means(stats), prey_lengths(stats))
+    return MatrixParts(stats, prey_run_means(stats), prey_lengths(stats))
 
 
 def matrix_lines(
@@ -87,7 +88,7 @@ def matrix_lines(
     runs = sorted_runs(parts.means, max_runs)
     labels = assign_baits(matrix_runs(parts.means), design)
     header = header_lines(labels).select(F.col("line_no").cast("long"), "line")
-    body = matrix_body(parts.means, parts.lengths, runs, first_line=4)
+    body = matrix_body(parts.stats, runs, first_line=4)
     return header.unionByName(body)
 
 
