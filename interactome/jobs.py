@@ -361,6 +361,12 @@ def hit_intensity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_ops.hit_intensity_profile(_sets(spark, tables_dir), means, _run_labels(spark, tables_dir, means))
 
 
+def bait_control_fold_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each detected bait-prey pair's intensity against the control background (log2 ratio)."""
+    means = matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True))
+    return profile_ops.bait_control_fold_change(means, _run_labels(spark, tables_dir, means))
+
+
 def interaction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducibility, abundance, specificity and combined score per bait-prey pair."""
     stats = _stats(spark, tables_dir, materialize=True)
