@@ -25,16 +25,13 @@ RESULT_COLUMNS = ("Bait", "Prey", "PreyGene", "Abundance", "Reproducibility", "S
 
 
 def score_stream(
-    spark: SparkSession, landing: str, columns: Sequence[str] = RESULT_COLUMNS, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, columns: Sequence[str] = RESULT_COLUMNS, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming rows of the scorer result files landing in ``landing``."""
-    raw = (
-        spark.readStream.schema(text_schema(columns))
-        .options(**text_stream_options())
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .csv(landing)
-    )
-    return score_columns(raw)
+    """Streaming rows of the scorer result files landing in ``landing`` (all new files per trigger by default)."""
+    reader = spark.readStream.schema(text_schema(columns)).options(**text_stream_options())
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return score_columns(reader.csv(landing))
 
 
 def _hits(scores: DataFrame, threshold: float) -> DataFrame:
