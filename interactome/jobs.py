@@ -330,6 +330,11 @@ def unparsable_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_ops.unparsable_values(raw, "quantity")
 
 
+def run_contaminant_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each run's intensity carried by contaminant accessions."""
+    return quality_ops.contaminant_share(_means(spark, tables_dir))
+
+
 def key_whitespace_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accessions whose raw spellings differ only by surrounding white space."""
     return quality_ops.key_whitespace_variants(_report(spark, tables_dir))

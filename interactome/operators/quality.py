@@ -90,6 +90,29 @@ def detection_frequency(means: DataFrame) -> DataFrame:
     return per_prey.select("prey", "n_runs", (F.col("n_runs") / n_runs).alias("run_share"))
 
 
+# Accession prefix that marks common contaminants (keratins, trypsin...) in search databases.
+CONTAMINANT_PREFIX = "CON__"
+
+
+def contaminant_share(means: DataFrame, prefix: str = CONTAMINANT_PREFIX) -> DataFrame:
+    """Per matrix run: preys, contaminant preys and the share of intensity they carry.
+
+    A run whose intensity is mostly contaminants was loaded or digested badly
+    and weakens every score built on it.  The share is null for a run whose
+    total intensity is 0.
+    """
+    is_con = F.col("prey").startswith(prefix)
+    grouped = means.groupBy("run").agg(
+        F.count(F.lit(1)).alias("n_preys"),
+        F.count_if(is_con).alias("n_contaminants"),
+        F.sum("quantity").alias("total_quantity"),
+        F.coalesce(F.sum(F.when(is_con, F.col("quantity"))), F.lit(0.0)).alias("contaminant_quantity"),
+    )
+    return grouped.withColumn(
+        "contaminant_share", F.try_divide(F.col("contaminant_quantity"), F.nullif(F.col("total_quantity"), F.lit(0.0)))
+    )
+
+
 def run_name_cleanup(report: DataFrame, remove: str) -> DataFrame:
     """Each raw run, its name with ``remove`` deleted, how many raw runs merge into it."""
     per_run = report.filter(F.col("run").isNotNull()).groupBy(F.col("run").alias("raw_run")).agg(
@@ -157,3 +180,12 @@ RUN_NAME_CLEANUP_SQL = f"""
 WITH r AS (SELECT clean_run AS raw_run, replace(clean_run, 'p4100_op1_', '') AS cleaned_run, count(*) AS n_rows
            FROM ({_clean_runs()}) WHERE clean_run IS NOT NULL GROUP BY clean_run)
 SELECT raw_run, cleaned_run, count(*) OVER (PARTITION BY cleaned_run) AS n_merged, n_rows FROM r"""
+
+RUN_CONTAMINANT_SHARE_SQL = f"""
+WITH obs AS ({_obs()}),
+means AS (SELECT prey, run, avg(quantity) AS quantity FROM obs WHERE prey IS NOT NULL AND run IS NOT NULL GROUP BY prey, run)
+SELECT run, count(*) AS n_preys, count(*) FILTER (WHERE starts_with(prey, 'CON__')) AS n_contaminants,
+       sum(quantity) AS total_quantity,
+       coalesce(sum(quantity) FILTER (WHERE starts_with(prey, 'CON__')), 0.0) AS contaminant_quantity,
+       coalesce(sum(quantity) FILTER (WHERE starts_with(prey, 'CON__')), 0.0) / nullif(sum(quantity), 0.0) AS contaminant_share
+FROM means GROUP BY run"""
