@@ -9,7 +9,9 @@ Bioinformatics 2015):
 * reproducibility: the normalised entropy of the prey's intensity across the
   bait's replicates, 1 for an even spread and 0 for a single replicate;
 * specificity: the pair's mean relative to the sum of the prey's means over
-  every bait (controls included), so a prey seen with one bait only scores 1.
+  every bait (controls included), so a prey seen with one bait only scores 1;
+  baits sharing a similar-bait label (``bait_sims``) are left out of each
+  other's sum, so related baits do not penalise a shared true partner.
 
 Intensities are divided by the prey's length (when known) and then by the
 run's total, so runs of different depth compare.  Everything is computed from
@@ -34,11 +36,14 @@ SPECIFICITY_WEIGHT = 0.68551
 def interaction_scores(means: DataFrame, lengths: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every (bait, prey) with a detection in one of the bait's runs.
 
-    ``labels`` is (run, bait, condition); runs still carrying the placeholder
-    bait are left out.  Control runs count in every prey's specificity
-    denominator but are not scored themselves.
+    ``labels`` is (run, bait, condition) with an optional bait_sims; runs
+    still carrying the placeholder bait are left out.  Control runs count in
+    every prey's specificity denominator but are not scored themselves.
     """
-    usable = labels.filter(F.col("bait") != PLACEHOLDER_BAIT).select("run", "bait", "condition")
+    sims = F.col("bait_sims") if "bait_sims" in labels.columns else F.col("bait")
+    usable = labels.filter(F.col("bait") != PLACEHOLDER_BAIT).select(
+        "run", "bait", "condition", F.coalesce(sims, F.col("bait")).alias("_sims")
+    )
     sized = means.join(lengths, "prey", "left").select(
         "prey",
         "run",
@@ -49,7 +54,9 @@ def interaction_scores(means: DataFrame, lengths: DataFrame, labels: DataFrame)
         "prey", "run", F.try_divide(F.col("x"), F.col("_total")).alias("x")
     ).filter(F.col("x") > 0)
     n_runs = usable.groupBy("bait").agg(
-        F.count(F.lit(1)).alias("n_runs"), F.coalesce(F.max(F.col("condition") == "control"), F.lit(False)).alias("is_control")
+        F.count(F.lit(1)).alias("n_runs"),
+        F.coalesce(F.max(F.col("condition") == "control"), F.lit(False)).alias("is_control"),
+        F.min("_sims").alias("_sims"),
     )
     per_pair = norm.join(usable.select("run", "bait"), "run").groupBy("bait", "prey").agg(
         F.sum("x").alias("_s"), F.sum(F.col("x") * F.log("x")).alias("_sxl"), F.count(F.lit(1)).alias("n_detected")
@@ -60,15 +67,17 @@ def interaction_scores(means: DataFrame, lengths: DataFrame, labels: DataFrame)
         F.lit(1.0)
     )
     prey_total = pairs.groupBy("prey").agg(F.sum("_mean").alias("_prey_total"))
+    group_total = pairs.groupBy("prey", "_sims").agg(F.sum("_mean").alias("_group_total"))
     top = pairs.select(F.max("_mean")).scalar()
-    scored = pairs.join(prey_total, "prey").filter(~F.col("is_control")).select(
+    denominator = F.col("_prey_total") - F.col("_group_total") + F.col("_mean")
+    scored = pairs.join(prey_total, "prey").join(group_total, ["prey", "_sims"]).filter(~F.col("is_control")).select(
         "bait",
         "prey",
         "n_runs",
         "n_detected",
         (F.col("_mean") / top).alias("abundance"),
         reproducibility.alias("reproducibility"),
-        (F.col("_mean") / F.col("_prey_total")).alias("specificity"),
+        (F.col("_mean") / denominator).alias("specificity"),
     )
     score = (
         F.lit(REPRODUCIBILITY_WEIGHT) * F.col("reproducibility")

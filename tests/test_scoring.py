@@ -54,6 +54,20 @@ def test_stored_tables(spark, data_root):
         | F.col("score").isNull()
     )
     assert bad.count() == 0
-    per_prey = scored.groupBy("prey").agg(F.sum("specificity").alias("s")).filter(F.col("s") > 1 + 1e-9)
-    assert per_prey.count() == 0
     assert scored.select("bait", "prey").distinct().count() == scored.count()
+
+
+def test_similar_baits_do_not_penalise_each_other(spark):
+    # Invented matrix: A and A2 are labelled similar; B is unrelated.
+    labels = [("a", "A", "bait", "grpA"), ("a2", "A2", "bait", "grpA"), ("b", "B", "bait", "B")]
+    means = [("p", "a", 1.0, 1), ("p", "a2", 1.0, 1), ("p", "b", 1.0, 1)]
+    got = {
+        (r.bait, r.prey): r
+        for r in interaction_scores(
+            spark.createDataFrame(means, MEANS),
+            spark.createDataFrame([("p", 1.0)], LENGTHS),
+            spark.createDataFrame(labels, LABELS + ", bait_sims string"),
+        ).collect()
+    }
+    assert got[("A", "p")].specificity == pytest.approx(0.5)
+    assert got[("B", "p")].specificity == pytest.approx(1 / 3)
