@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from interactome.operators.overlap import DEFAULT_THRESHOLD
-from interactome.sources.tsv import OPTIONAL_SCORE_FIELDS, SCORE_FIELDS, score_columns, text_schema, text_stream_options
+from interactome.sources.tsv import score_columns, text_schema, text_stream_options
 
 # Columns of a scorer result file in the order the scorer writes them.
 RESULT_COLUMNS = ("Bait", "Prey", "PreyGene", "Abundance", "Reproducibility", "Specificity", "Score")
