@@ -18,6 +18,14 @@ from interactome.operators.reshape import OBSERVATIONS_SQL
 MAX_MATRIX_RUNS = 100_000
 
 
+def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose grouping keys are all present."""
+    keep = F.lit(True)
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    return df.filter(keep)
+
+
 def cell_stats(obs: DataFrame) -> DataFrame:
     """One pass over observations grouped by (prey, run), null runs kept.
 
@@ -25,7 +33,7 @@ def cell_stats(obs: DataFrame) -> DataFrame:
     count for the lengths, so neither needs a second split of the report.
     """
     return (
-        obs.filter(F.col("prey").isNotNull())
+        drop_null_keys(obs, ["prey"])
         .groupBy("prey", "run")
         .agg(
             F.sum("quantity").alias("q_sum"),
@@ -39,7 +47,7 @@ def cell_stats(obs: DataFrame) -> DataFrame:
 
 def prey_run_means(stats: DataFrame) -> DataFrame:
     """Mean quantity per observed (prey, run): the matrix's measured cells."""
-    return stats.filter(F.col("run").isNotNull()).select(
+    return drop_null_keys(stats, ["run"]).select(
         "prey", "run", (F.col("q_sum") / F.col("n_obs")).alias("quantity"), "n_obs"
     )
 
@@ -115,6 +123,69 @@ def matrix_rows(stats: DataFrame) -> DataFrame:
     return grouped.filter(F.size("cells") > 0)
 
 
+# Leading columns of the scorer's matrix, before one column per run.
+FIXED_COLUMNS = ("Prey", "#", "Length", "BaitSims")
+
+
+def check_run_columns(runs: list[str]) -> None:
+    """Refuse run names that cannot be DataFrame columns next to the fixed ones.
+
+    Spark resolves column names without regard to case, so a run named like a
+    fixed column, or two runs differing only in case, would be ambiguous.  The
+    text file accepts such names; only the wide DataFrame refuses them.
+    """
+    seen: dict[str, str] = {}
+    for name in list(FIXED_COLUMNS) + runs:
+        key = name.lower()
+        if key in seen:
+            raise ValueError(f"run name {name!r} clashes with column {seen[key]!r} in the wide matrix")
+        seen[key] = name
+
+
+def pivot_runs(cells: DataFrame, runs: list[str], fill: float = 0.0) -> DataFrame:
+    """Long cells (prey, run, quantity) to one row per prey and one column per run.
+
+    One grouping by prey builds a run-to-quantity map that is then read in
+    the given run order, so there is no pivot discovery and no second
+    aggregation; absent cells get ``fill``.
+    """
+    check_run_columns(runs)
+    grouped = cells.groupBy("prey").agg(
+        F.map_from_entries(F.collect_list(F.struct("run", "quantity"))).alias("cells")
+    )
+    values = [F.coalesce(F.try_element_at("cells", F.lit(r)), F.lit(fill)).alias(r) for r in runs]
+    return grouped.select(F.col("prey").alias("Prey"), *values)
+
+
+def attach_length(matrix: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Left-join each prey's length onto the wide matrix."""
+    return matrix.join(lengths.select(F.col("prey").alias("Prey"), F.col("length").alias("Length")), "Prey", "left")
+
+
+def add_marker_columns(matrix: DataFrame) -> DataFrame:
+    """The scorer's constant ``#`` and ``BaitSims`` columns."""
+    return matrix.withColumns({"#": F.lit("#"), "BaitSims": F.lit("#")})
+
+
+def order_matrix_columns(matrix: DataFrame) -> DataFrame:
+    """Fixed columns first, then the run columns in binary order."""
+    runs = sorted(c for c in matrix.columns if c not in FIXED_COLUMNS)
+    return matrix.select(*[F.col(f"`{c}`") for c in (*FIXED_COLUMNS, *runs)])
+
+
+def sort_preys(matrix: DataFrame) -> DataFrame:
+    """Rows in binary order of the prey accession."""
+    return matrix.orderBy("Prey")
+
+
+def wide_matrix(stats: DataFrame, max_runs: int = MAX_MATRIX_RUNS) -> DataFrame:
+    """The scorer's matrix as a DataFrame: Prey, #, Length, BaitSims, one column per run."""
+    means = prey_run_means(stats)
+    runs = sorted_runs(means, max_runs)
+    wide = pivot_runs(means, runs)
+    return sort_preys(order_matrix_columns(add_marker_columns(attach_length(wide, prey_lengths(stats)))))
+
+
 def matrix_body(stats: DataFrame, runs: list[str], first_line: int = 4) -> DataFrame:
     """Body lines of the matrix file, numbered in binary prey order from ``first_line``.
 

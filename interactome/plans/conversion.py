@@ -24,6 +24,7 @@ from interactome.operators.matrix import (
     prey_lengths,
     prey_run_means,
     sorted_runs,
+    wide_matrix,
 )
 from interactome.operators.reshape import observations, split_mismatches
 from interactome.sources.tsv import read_report_files
@@ -92,6 +93,19 @@ def matrix_lines(
     return header.unionByName(body)
 
 
+def build_matrix(
+    report: DataFrame, remove: str | None = None, max_runs: int = MAX_MATRIX_RUNS
+) -> DataFrame:
+    """Report to the wide matrix DataFrame (Prey, #, Length, BaitSims, runs...), sorted by prey.
+
+    Fails like the file conversion on malformed protein groups, and refuses
+    run names that would clash as column names.
+    """
+    clean = prepare_report(report, remove)
+    check_groups(clean)
+    return wide_matrix(matrix_parts(clean).stats, max_runs)
+
+
 def report_to_matrix_file(
     report: DataFrame,
     target: str,

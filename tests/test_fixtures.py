@@ -259,3 +259,30 @@ def test_score_reader(spark, scratch):
     _write(os.path.join(bad, "s.tsv"), "Bait\tPrey\nA\tp\n")
     with pytest.raises(ValueError, match="Score"):
         read_score_files(spark, bad)
+
+
+def test_wide_matrix(spark):
+    wide = conversion.build_matrix(spark.createDataFrame(F1_ROWS, REPORT))
+    assert wide.columns == ["Prey", "#", "Length", "BaitSims", "run1", "run10", "run2"]
+    rows = [tuple(r) for r in wide.collect()]
+    assert rows == [
+        ("P1", "#", 500.0, "#", 200.0, 0.0, 25.0),
+        ("P2", "#", 200.5, "#", 10.0, 80.0, 0.0),
+        ("P3", "#", 301.0, "#", 0.0, 80.0, 0.0),
+        ("P4", "#", None, "#", 0.0, 0.0, 7.5),
+        ("P5", "#", 0.0, "#", 0.0, 0.0, 0.0),
+    ]
+
+
+@pytest.mark.parametrize("runs", [["Length"], ["a", "A"], ["prey"]])
+def test_wide_matrix_refuses_clashing_runs(spark, runs):
+    rows = [("f", r, "P1", "110", "1") for r in runs]
+    with pytest.raises(ValueError, match="clashes"):
+        conversion.build_matrix(spark.createDataFrame(rows, REPORT)).collect()
+
+
+def test_wide_matrix_keeps_dotted_and_numeric_run_names(spark):
+    rows = [("f", "a.raw", "P1", "110", "1"), ("f", "001", "P1", "110", "3")]
+    wide = conversion.build_matrix(spark.createDataFrame(rows, REPORT))
+    assert wide.columns == ["Prey", "#", "Length", "BaitSims", "001", "a.raw"]
+    assert tuple(wide.first()) == ("P1", "#", 1.0, "#", 3.0, 1.0)
