@@ -53,15 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster that setting names storage every executor can reach.  Only
-    when it is unset (a laptop, a test) is a fresh local folder taken and set.
+    when it is unset (a laptop, a test) is a fresh local folder taken and made
+    the context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="interactome-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current[len("file:"):].rstrip("/") if current.startswith("file:") else current.rstrip("/")
+    local = tempfile.mkdtemp(prefix="interactome-")
+    spark.sparkContext.setCheckpointDir(local)
+    return checkpoint_root(spark)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
