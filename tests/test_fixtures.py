@@ -286,3 +286,12 @@ def test_wide_matrix_keeps_dotted_and_numeric_run_names(spark):
     wide = conversion.build_matrix(spark.createDataFrame(rows, REPORT))
     assert wide.columns == ["Prey", "#", "Length", "BaitSims", "001", "a.raw"]
     assert tuple(wide.first()) == ("P1", "#", 1.0, "#", 3.0, 1.0)
+
+
+def test_report_reader_multi_line(spark, scratch):
+    folder = os.path.join(scratch, "ml")
+    os.makedirs(folder)
+    # Invented export whose quoted accession field holds a line break.
+    _write(os.path.join(folder, "a.tsv"), HEADER + 'run1\t"P1\nP2"\t1\t2\tz\nrun2\tP3\t1\t2\tz\n')
+    rows = read_report_files(spark, folder, multi_line=True).orderBy("run").collect()
+    assert [(r.run, r.accessions) for r in rows] == [("run1", "P1\nP2"), ("run2", "P3")]
