@@ -147,3 +147,12 @@ FROM rep FULL OUTER JOIN reg ON rep.run = reg.run"""
 
 
 DESIGN_COVERAGE_SQL = _design_coverage_sql()
+
+
+DERIVE_RUN_BAITS_SQL = _labels_sql() + f"""
+SELECT run,
+       CASE WHEN regexp_extract(run, '_\\d+_([^_]+)_r\\d+(\\.raw)?$', 1) <> ''
+            THEN regexp_extract(run, '_\\d+_([^_]+)_r\\d+(\\.raw)?$', 1) ELSE '{PLACEHOLDER_BAIT}' END AS bait,
+       CASE WHEN regexp_extract(run, '_\\d+_([^_]+)_r\\d+(\\.raw)?$', 1) <> ''
+            THEN regexp_extract(run, '_\\d+_([^_]+)_r\\d+(\\.raw)?$', 1) ELSE '{PLACEHOLDER_BAIT}' END AS bait_sims
+FROM runs"""

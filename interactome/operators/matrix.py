@@ -219,3 +219,10 @@ LEFT JOIN lengths l ON l.prey = p.prey"""
 PREY_DETECTION_FREQUENCY_SQL = f"""{_CELLS}
 SELECT prey, count(*) AS n_runs, count(*) / (SELECT count(DISTINCT run) FROM cells) AS run_share
 FROM cells GROUP BY prey"""
+
+PREY_INTENSITY_VECTORS_SQL = f"""{_CELLS}
+SELECT p.prey, l.length, list(coalesce(c.quantity, 0.0) ORDER BY r.run) AS intensities
+FROM (SELECT DISTINCT prey FROM cells) p CROSS JOIN (SELECT DISTINCT run FROM cells) r
+LEFT JOIN cells c ON c.prey = p.prey AND c.run = r.run
+LEFT JOIN lengths l ON l.prey = p.prey
+GROUP BY p.prey, l.length"""
