@@ -31,10 +31,18 @@ def cell_stats(obs: DataFrame) -> DataFrame:
 
     Holds the quantity sum and count for the means and the length sum and
     count for the lengths, so neither needs a second split of the report.
+    Observations carrying a ``mismatched`` flag (see
+    :func:`interactome.operators.reshape.observations`) are grouped by it
+    too, the malformed rows under a null prey, so the same pass counts them.
     """
+    if "mismatched" in obs.columns:
+        kept = obs.filter(F.col("prey").isNotNull() | F.col("mismatched"))
+        keys = ["prey", "run", "mismatched"]
+    else:
+        kept = drop_null_keys(obs, ["prey"])
+        keys = ["prey", "run"]
     return (
-        drop_null_keys(obs, ["prey"])
-        .groupBy("prey", "run")
+        kept.groupBy(*keys)
         .agg(
             F.sum("quantity").alias("q_sum"),
             F.count(F.lit(1)).alias("n_obs"),

@@ -77,29 +77,40 @@ def split_aligned(
     columns: Sequence[str] = ("accessions", "mol_weight"),
     delimiter: str = ";",
     keep_raw: bool = False,
+    keep_mismatched: bool = False,
 ) -> DataFrame:
     """One row per list member, the lists of ``columns`` split in lockstep.
 
     A row without the delimiter passes through untouched, with ``position`` 1
     and ``n_members`` 1.  Otherwise member ``i`` of every column pairs with
     member ``i`` of the others, each stripped of surrounding white space.
-    Rows whose lists differ in length give nothing here; see
-    :func:`split_mismatches`.  With ``keep_raw`` the unstripped member of the
-    first column is kept as ``raw_member``.
+    Rows whose lists differ in length give nothing here (see
+    :func:`split_mismatches`), unless ``keep_mismatched`` is set: then each
+    such row appears once with null members and ``mismatched`` true, so one
+    pass can both split the good rows and count the bad ones.  With
+    ``keep_raw`` the unstripped member of the first column is kept as
+    ``raw_member``.
     """
-    counted = member_counts(report, columns, delimiter).filter(_aligned(columns))
+    counted = member_counts(report, columns, delimiter)
     first = columns[0]
+    if keep_mismatched:
+        counted = counted.withColumn("_aligned", _aligned(columns))
+        firsts = F.when(F.col("_aligned"), F.col(f"_m_{first}")).otherwise(F.array(F.lit(None).cast("string")))
+    else:
+        counted = counted.filter(_aligned(columns)).withColumn("_aligned", F.lit(True))
+        firsts = F.col(f"_m_{first}")
     others = [c for c in report.columns if c not in columns]
     exploded = counted.select(
         *others,
         "_split",
+        "_aligned",
         *[f"_m_{c}" for c in columns[1:]],
         F.col(f"_n_{first}").alias("n_members"),
-        F.posexplode(f"_m_{first}").alias("_pos", "_raw"),
+        F.posexplode(firsts).alias("_pos", "_raw"),
     )
     member = {first: F.col("_raw")}
     for c in columns[1:]:
-        member[c] = F.get(F.col(f"_m_{c}"), F.col("_pos"))
+        member[c] = F.when(F.col("_aligned"), F.get(F.col(f"_m_{c}"), F.col("_pos")))
     out_cols = []
     for c in report.columns:
         if c in columns:
@@ -110,6 +121,8 @@ def split_aligned(
     out_cols.append(F.col("n_members").cast("int").alias("n_members"))
     if keep_raw:
         out_cols.append(F.col("_raw").alias("raw_member"))
+    if keep_mismatched:
+        out_cols.append((~F.col("_aligned")).alias("mismatched"))
     return exploded.select(*out_cols)
 
 
@@ -120,17 +133,20 @@ def split_protein_groups(report: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def observations(report: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def observations(report: DataFrame, keep: Sequence[str] = (), keep_mismatched: bool = False) -> DataFrame:
     """Clean long observations: one row per report row and group member.
 
     ``prey`` is the stripped accession, ``weight`` the parsed member weight,
     ``quantity`` the parsed quantity with missing as 0.0, and ``length`` the
     floored weight / 110.  ``quantified`` tells whether the quantity text
-    parsed before the zero fill.  Mismatched rows give nothing.  Extra
-    report columns named in ``keep`` are carried along.
+    parsed before the zero fill.  Mismatched rows give nothing, or with
+    ``keep_mismatched`` one row each with a null prey and ``mismatched``
+    true.  Extra report columns named in ``keep`` are carried along.
     """
     base = report.select("source_file", "run", "accessions", "mol_weight", "quantity", *keep)
-    split = split_aligned(base, ("accessions", "mol_weight"))
+    split = split_aligned(base, ("accessions", "mol_weight"), keep_mismatched=keep_mismatched)
+    if keep_mismatched:
+        keep = (*keep, "mismatched")
     parsed_quantity = parse_number("quantity")
     weight = parse_number("mol_weight")
     return split.select(

@@ -2,9 +2,9 @@
 
 Stages: clean missing tokens, optionally rename runs, split protein groups,
 one grouping by (prey, run) for the means and lengths, a small run list for
-the header, numbered body lines, one text file.  The report is scanned once
-for the check of malformed protein groups and once for the aggregation; the
-aggregated lines are checkpointed before they are written.
+the header, numbered body lines, one text file.  The aggregation pass also
+counts malformed protein groups, so a clean report is scanned once; only
+when some exist is it scanned again, to name them or to set them aside.
 """
 
 from __future__ import annotations
@@ -42,11 +42,12 @@ class MismatchedGroupsError(ValueError):
 
 @dataclass
 class MatrixParts:
-    """The pieces of one conversion, all lazily defined DataFrames."""
+    """The pieces of one conversion: grouped cells, means, lengths, malformed row count."""
 
     stats: DataFrame
     means: DataFrame
     lengths: DataFrame
+    n_mismatched: int
 
 
 def prepare_report(report: DataFrame, remove: str | None = None) -> DataFrame:
@@ -72,14 +73,18 @@ def check_groups(report: DataFrame) -> None:
 def matrix_parts(report: DataFrame, materialize: bool = True) -> MatrixParts:
     """Means and lengths from a cleaned report (mismatched rows give no observations).
 
-    With ``materialize`` the grouped cells, far smaller than the report, are
-    written once as a table in the shared folder, so the run list, header and body read
-    them instead of the report and a lost executor does not re-scan it.
+    The same pass counts the malformed rows, so a clean report is scanned
+    once.  With ``materialize`` the grouped cells, far smaller than the
+    report, are written once as a table in the shared folder, so the run
+    list, header and body read them instead of the report and a lost
+    executor does not re-scan it.
     """
-    stats = cell_stats(observations(report))
+    flagged = cell_stats(observations(report, keep_mismatched=True))
     if materialize:
-        stats = materialize_table(stats, "cells")
-    return MatrixParts(stats, prey_run_means(stats), prey_lengths(stats))
+        flagged = materialize_table(flagged, "cells")
+    bad = flagged.filter(F.col("mismatched")).agg(F.sum("n_obs")).first()[0] or 0
+    stats = flagged.filter(~F.col("mismatched")).drop("mismatched")
+    return MatrixParts(stats, prey_run_means(stats), prey_lengths(stats), int(bad))
 
 
 def matrix_lines(
@@ -102,8 +107,10 @@ def build_matrix(
     run names that would clash as column names.
     """
     clean = prepare_report(report, remove)
-    check_groups(clean)
-    return wide_matrix(matrix_parts(clean).stats, max_runs)
+    parts = matrix_parts(clean)
+    if parts.n_mismatched:
+        check_groups(clean)
+    return wide_matrix(parts.stats, max_runs)
 
 
 def report_to_matrix_file(
@@ -121,8 +128,10 @@ def report_to_matrix_file(
     Returns the written lines.
     """
     clean = prepare_report(report, remove)
-    check_groups(clean)
-    lines = matrix_lines(matrix_parts(clean), design, max_runs)
+    parts = matrix_parts(clean)
+    if parts.n_mismatched:
+        check_groups(clean)
+    lines = matrix_lines(parts, design, max_runs)
     write_lines(lines, target)
     return lines
 
@@ -141,9 +150,11 @@ def quarantine_mismatched_groups(
     both member counts; the matrix file is built from the remaining rows.
     """
     clean = prepare_report(report, remove)
+    parts = matrix_parts(clean)
     bad = split_mismatches(clean).withColumnRenamed("n_mol_weight", "n_weights")
-    write_table(bad, quarantine_target)
-    lines = matrix_lines(matrix_parts(clean), design, max_runs)
+    # The quarantine scan runs only when the aggregation pass met malformed rows.
+    write_table(bad if parts.n_mismatched else bad.limit(0), quarantine_target)
+    lines = matrix_lines(parts, design, max_runs)
     write_lines(lines, target)
     return lines
 

@@ -295,3 +295,12 @@ def test_report_reader_multi_line(spark, scratch):
     _write(os.path.join(folder, "a.tsv"), HEADER + 'run1\t"P1\nP2"\t1\t2\tz\nrun2\tP3\t1\t2\tz\n')
     rows = read_report_files(spark, folder, multi_line=True).orderBy("run").collect()
     assert [(r.run, r.accessions) for r in rows] == [("run1", "P1\nP2"), ("run2", "P3")]
+
+
+def test_clean_report_gives_empty_quarantine(spark, scratch):
+    target, quarantine = os.path.join(scratch, "m"), os.path.join(scratch, "q")
+    lines = conversion.quarantine_mismatched_groups(spark.createDataFrame(F1_ROWS, REPORT), target, quarantine)
+    assert [r.line for r in lines.orderBy("line_no").collect()] == F1_FILE
+    held = spark.read.parquet(quarantine)
+    assert held.count() == 0
+    assert {"n_accessions", "n_weights", "run", "accessions"} <= set(held.columns)
