@@ -104,7 +104,8 @@ def _cell_map(means: DataFrame) -> DataFrame:
 
 
 def _aligned(runs: list[str]):
-    names = F.array(*[F.lit(r) for r in runs]) if runs else F.array().cast("array<string>")
+    # One array literal, not one expression per run, so wide matrices keep small plans.
+    names = F.lit(runs) if runs else F.array().cast("array<string>")
     return F.transform(names, lambda r: F.coalesce(F.try_element_at(F.col("cells"), r), F.lit(0.0)))
 
 
