@@ -16,10 +16,12 @@ def bait_prey_components(sets: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     """Label every bait and prey with the least bait name of its component.
 
     Minimum-label propagation on the bipartite graph: each round a prey takes
-    the least label of its baits and a bait the least label of its preys.  Each
-    round is two joins and two partial aggregations over the edge list; the
-    bait labels are written as a table each round to cut the lineage, and the
-    loop stops when no label changes.  A bait-prey text coincidence does not merge nodes: the
+    the least label of its baits and a bait the least label of its preys; as
+    every label is itself a bait, each bait then also takes its label's label
+    (pointer jumping), which shortens long chains in few rounds.  Each round is
+    a few joins and partial aggregations over the edge list and the bait
+    table; the bait labels are written as a table each round to cut the
+    lineage, and the loop stops when no label changes.  A bait-prey text coincidence does not merge nodes: the
     two kinds are kept apart.
     """
     edges = materialize(sets.select("bait", "prey").distinct(), "edges")
@@ -27,9 +29,11 @@ def bait_prey_components(sets: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     prey_label = None
     for _ in range(max_rounds):
         prey_label = edges.join(bait_label, "bait").groupBy("prey").agg(F.min("label").alias("label"))
-        new_bait = materialize(
-            edges.join(prey_label, "prey").groupBy("bait").agg(F.min("label").alias("label")), "labels"
-        )
+        stepped = edges.join(prey_label, "prey").groupBy("bait").agg(F.min("label").alias("label"))
+        jumped = stepped.join(
+            stepped.select(F.col("bait").alias("label"), F.col("label").alias("_next")), "label", "left"
+        ).select("bait", F.least("label", F.coalesce("_next", "label")).alias("label"))
+        new_bait = materialize(jumped, "labels")
         changed = new_bait.join(bait_label.withColumnRenamed("label", "_old"), "bait").filter(
             F.col("label") != F.col("_old")
         ).limit(1).count()
