@@ -50,3 +50,13 @@ def test_stored_tables(spark, data_root, folder):
     edges = list(duckdb_rows(tables, PREY_SETS_SQL).itertuples(index=False))
     got = {(r.node, r.kind): (r.component, r.n_nodes) for r in jobs.bait_prey_components(spark, tables).collect()}
     assert got == _brute(edges)
+
+
+def test_long_chain(spark):
+    # Invented chain B00 - p0 - B01 - p1 - ... with a long diameter, plus a separate pair.
+    edges = [(f"B{i:02d}", f"p{i}") for i in range(40)] + [(f"B{i + 1:02d}", f"p{i}") for i in range(40)]
+    edges.append(("Z", "q"))
+    df = spark.createDataFrame(edges, "bait string, prey string")
+    got = {(r.node, r.kind): (r.component, r.n_nodes) for r in bait_prey_components(df).collect()}
+    assert got == _brute(edges)
+    assert got[("B40", "bait")] == ("B00", 81)
