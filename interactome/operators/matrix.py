@@ -206,8 +206,11 @@ def matrix_body(stats: DataFrame, runs: list[str], first_line: int = 4) -> DataF
     length_text = F.coalesce(format_number("length"), F.lit(""))
     parts = [quote_field("prey"), F.lit("#"), length_text, F.lit("#")]
     line = F.concat_ws("\t", *parts) if not runs else F.concat_ws("\t", *parts, values)
-    body = matrix_rows(stats).select("prey", line.alias("line"))
-    return number_rows(body, ["prey"], "line_no", first_line).select("line_no", "line")
+    rows = matrix_rows(stats)
+    # Number the prey keys alone (range partitioning samples its input), then
+    # attach each wide line once.
+    numbered = number_rows(rows.select("prey"), ["prey"], "line_no", first_line)
+    return rows.select("prey", line.alias("line")).join(numbered, "prey").select("line_no", "line")
 
 
 # Reference SQL (DuckDB, tables as views) for the matrix queries.

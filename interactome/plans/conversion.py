@@ -95,7 +95,8 @@ def matrix_lines(
     labels = assign_baits(matrix_runs(parts.means), design)
     header = header_lines(labels).select(F.col("line_no").cast("long"), "line")
     body = matrix_body(parts.stats, runs, first_line=4)
-    return header.unionByName(body)
+    # Written once: the file and the returned lines both read this table.
+    return materialize_table(header.unionByName(body), "lines")
 
 
 def build_matrix(
