@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from interactome.functions import PLACEHOLDER_BAIT
+from interactome.sources.tables import materialize
 
 # Weights of reproducibility, abundance and specificity in the combined score
 # (the published weights trained on the HIV-host interaction screen).
@@ -61,7 +62,10 @@ def interaction_scores(means: DataFrame, lengths: DataFrame, labels: DataFrame)
     per_pair = norm.join(usable.select("run", "bait"), "run").groupBy("bait", "prey").agg(
         F.sum("x").alias("_s"), F.sum(F.col("x") * F.log("x")).alias("_sxl"), F.count(F.lit(1)).alias("n_detected")
     )
-    pairs = per_pair.join(n_runs, "bait").withColumn("_mean", F.col("_s") / F.col("n_runs"))
+    # Read by four branches below (totals, similar-bait totals, maximum, scores): written once.
+    pairs = materialize(
+        per_pair.join(n_runs, "bait").withColumn("_mean", F.col("_s") / F.col("n_runs")), "score_pairs"
+    )
     entropy = F.log("_s") - F.col("_sxl") / F.col("_s")
     reproducibility = F.when(F.col("n_runs") > 1, F.greatest(F.lit(0.0), F.least(F.lit(1.0), entropy / F.log("n_runs")))).otherwise(
         F.lit(1.0)
