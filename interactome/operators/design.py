@@ -55,6 +55,12 @@ def derive_baits(runs: DataFrame, rule: str) -> DataFrame:
     return runs.select("run", bait.alias("bait"), bait.alias("bait_sims"))
 
 
+# Leading fields of the three header lines of the scorer's matrix file, before one field per run.
+HEADER_RUNS = ("#", "#", "#", "Exps")
+HEADER_BAITS = ("#", "#", "#", "Baits")
+HEADER_BAIT_SIMS = ("Prey", "#", "Length", "BaitSims")
+
+
 def header_lines(labels: DataFrame) -> DataFrame:
     """The three header lines of the matrix file from (run, bait, bait_sims).
 
@@ -71,9 +77,9 @@ def header_lines(labels: DataFrame) -> DataFrame:
     return gathered.select(
         F.inline(
             F.array(
-                F.struct(F.lit(1).alias("line_no"), line(["#", "#", "#", "Exps"], "run").alias("line")),
-                F.struct(F.lit(2).alias("line_no"), line(["#", "#", "#", "Baits"], "bait").alias("line")),
-                F.struct(F.lit(3).alias("line_no"), line(["Prey", "#", "Length", "BaitSims"], "bait_sims").alias("line")),
+                F.struct(F.lit(1).alias("line_no"), line(HEADER_RUNS, "run").alias("line")),
+                F.struct(F.lit(2).alias("line_no"), line(HEADER_BAITS, "bait").alias("line")),
+                F.struct(F.lit(3).alias("line_no"), line(HEADER_BAIT_SIMS, "bait_sims").alias("line")),
             )
         )
     )
