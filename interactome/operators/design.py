@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from interactome.functions import PLACEHOLDER_BAIT
@@ -44,13 +46,22 @@ def assign_baits(runs: DataFrame, design: DataFrame | None) -> DataFrame:
     )
 
 
-def derive_baits(runs: DataFrame, rule: str) -> DataFrame:
-    """A design derived from run names: the first capture of ``rule`` found in the name.
+def derive_baits(runs: DataFrame, rule: str | Callable[[Column], Column] | None = None) -> DataFrame:
+    """A design derived from run names: one bait label per run.
 
-    Names that do not match, or whose capture is empty, get the placeholder.
-    ``bait_sims`` equals ``bait``, so the result labels each run exactly once.
+    ``rule`` is a regular expression whose first capture, found anywhere in
+    the name, is the bait; or a function from the run column to a bait
+    column (any Spark expression, or a caller's vectorised UDF); or None,
+    which labels every run with the placeholder.  A name that gives no match
+    or an empty or null bait gets the placeholder.  ``bait_sims`` equals
+    ``bait``, so the result labels each run exactly once.
     """
-    found = F.regexp_extract("run", rule, 1)
+    if rule is None:
+        found = F.lit(None).cast("string")
+    elif isinstance(rule, str):
+        found = F.regexp_extract("run", rule, 1)
+    else:
+        found = rule(F.col("run"))
     bait = F.when(found != "", found).otherwise(F.lit(PLACEHOLDER_BAIT))
     return runs.select("run", bait.alias("bait"), bait.alias("bait_sims"))
 

@@ -304,3 +304,14 @@ def test_clean_report_gives_empty_quarantine(spark, scratch):
     held = spark.read.parquet(quarantine)
     assert held.count() == 0
     assert {"n_accessions", "n_weights", "run", "accessions"} <= set(held.columns)
+
+
+def test_derive_baits_rules(spark):
+    from interactome.operators.design import derive_baits
+
+    runs = spark.createDataFrame([("b_12_QAB-HA_r1.raw",), ("odd",), ("b_3__r2",)], "run string")
+    by_pattern = {r.run: r.bait for r in derive_baits(runs, r"_\d+_([^_]+)_r\d+(\.raw)?$").collect()}
+    assert by_pattern == {"b_12_QAB-HA_r1.raw": "QAB-HA", "odd": "[INSERT BAIT]", "b_3__r2": "[INSERT BAIT]"}
+    by_function = {r.run: r.bait for r in derive_baits(runs, lambda c: F.upper(F.substring(c, 1, 3))).collect()}
+    assert by_function["odd"] == "ODD"
+    assert {r.bait for r in derive_baits(runs).collect()} == {"[INSERT BAIT]"}
