@@ -120,20 +120,22 @@ def report_to_matrix_file(
     design: DataFrame | None = None,
     remove: str | None = None,
     max_runs: int = MAX_MATRIX_RUNS,
+    single_file: bool = True,
 ) -> DataFrame:
     """Convert a report to one matrix file at ``target``; fails on malformed groups.
 
     Nothing is written when a protein group is mismatched.  With ``design``
     the header carries each run's bait and bait_sims; with ``remove`` the
     literal is deleted from run names before grouping, which can merge runs.
-    Returns the written lines.
+    With ``single_file=False`` the file is written as ordered parts (see
+    :func:`interactome.sources.sinks.write_lines`).  Returns the written lines.
     """
     clean = prepare_report(report, remove)
     parts = matrix_parts(clean)
     if parts.n_mismatched:
         check_groups(clean)
     lines = matrix_lines(parts, design, max_runs)
-    write_lines(lines, target)
+    write_lines(lines, target, single_file=single_file)
     return lines
 
 
@@ -144,6 +146,7 @@ def quarantine_mismatched_groups(
     design: DataFrame | None = None,
     remove: str | None = None,
     max_runs: int = MAX_MATRIX_RUNS,
+    single_file: bool = True,
 ) -> DataFrame:
     """Convert despite malformed groups: those rows go to a quarantine table.
 
@@ -156,7 +159,7 @@ def quarantine_mismatched_groups(
     # The quarantine scan runs only when the aggregation pass met malformed rows.
     write_table(bad if parts.n_mismatched else bad.limit(0), quarantine_target)
     lines = matrix_lines(parts, design, max_runs)
-    write_lines(lines, target)
+    write_lines(lines, target, single_file=single_file)
     return lines
 
 

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_lines(lines: DataFrame, target: str, order: str = "line_no", text: str = "line") -> None:
-    """Write ``lines`` as one text file, in ``order``, replacing ``target``.
+def write_lines(
+    lines: DataFrame, target: str, order: str = "line_no", text: str = "line", single_file: bool = True
+) -> None:
+    """Write ``lines`` as text in ``order``, replacing ``target``.
 
-    Only finished, aggregated lines pass through the single writing task; the
+    With ``single_file`` the finished lines pass through one writing task into
+    one file.  Without it the lines are range-partitioned by ``order`` and
+    written by many tasks; the part files, taken in name order, concatenate
+    into the same file, which suits matrices too large for one task.  The
     text is written as is (no CSV quoting rules of the writer apply).
     """
-    (
-        lines.select(order, text)
-        .repartition(1)
-        .sortWithinPartitions(order)
-        .select(text)
-        .write.mode("overwrite")
-        .text(target)
-    )
+    ordered = lines.select(order, text)
+    ordered = ordered.repartition(1) if single_file else ordered.repartitionByRange(order)
+    ordered.sortWithinPartitions(order).select(text).write.mode("overwrite").text(target)
 
 
 def write_table(df: DataFrame, target: str) -> None:

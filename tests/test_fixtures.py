@@ -315,3 +315,18 @@ def test_derive_baits_rules(spark):
     by_function = {r.run: r.bait for r in derive_baits(runs, lambda c: F.upper(F.substring(c, 1, 3))).collect()}
     assert by_function["odd"] == "ODD"
     assert {r.bait for r in derive_baits(runs).collect()} == {"[INSERT BAIT]"}
+
+
+def test_matrix_file_in_ordered_parts(spark, scratch):
+    rows = F1_ROWS + [("f.tsv", f"run{i}", f"Q{i:03d}", "1100", str(i)) for i in range(40)]
+    report = spark.createDataFrame(rows, REPORT)
+    one, parts = os.path.join(scratch, "one"), os.path.join(scratch, "parts")
+    lines = conversion.report_to_matrix_file(report, one)
+    conversion.report_to_matrix_file(report, parts, single_file=False)
+    names = sorted(f for f in os.listdir(parts) if f.startswith("part-"))
+    text = ""
+    for name in names:
+        with open(os.path.join(parts, name), encoding="utf-8") as f:
+            text += f.read()
+    assert text.split("\n") == _file_lines(one)
+    assert text.split("\n")[:-1] == [r.line for r in lines.orderBy("line_no").collect()]
