@@ -45,3 +45,9 @@ def test_score_filter_reaches_the_scan(spark, data_root):
 def test_top_k_windows_are_limited_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.top_scored_preys_per_bait(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan, plan
+
+
+@pytest.mark.parametrize("name", ["prey_run_matrix", "membership_matrix"])
+def test_dense_outputs_are_equi_joins(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
