@@ -60,3 +60,13 @@ def test_latest_export_replaces_a_run(spark, scratch):
     empty = _rows(spark, [("c.tsv", day2 + dt.timedelta(days=1), "r2", None, "110", "1")])
     assert upsert.merge_into_store(spark, store, empty, 4)
     assert _table(spark, store) == [("P1", "r1", 15.0, 2, "b.tsv")]
+
+
+def test_spread_only_touches_narrow_scans(spark, scratch):
+    from interactome.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
