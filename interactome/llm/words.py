@@ -66,9 +66,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
-def word_spans(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, and the number of words before each text."""
-    inside = _is_word[raw]
+def word_spans(raw: np.ndarray, bounds: np.ndarray, letters: np.ndarray = _is_word) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word, and the number of words before each text.
+
+    ``letters`` tells for each byte whether it belongs to a word.
+    """
+    inside = letters[raw]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
