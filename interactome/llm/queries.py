@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from interactome.llm import language_id, mixing, pii, quality_rules, url_filter
+from interactome.llm import html_text, language_id, mixing, pii, quality_rules, url_filter
 from interactome.llm.annotate import rows
 from interactome.llm.decontamination import find_passages
 from interactome.llm.ngram_join import ngram_components
@@ -88,3 +88,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(strict), 256).alias("base_sha256"),
         listed(pii.personal_spans(pii.train(found))).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    found = html_text.extract_text(load_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
+    return rows(found, F.col("found.text").alias("text"), F.length("found.text").cast("long").alias("n_chars"))
