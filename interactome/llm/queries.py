@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from interactome.llm import html_text, language_id, mixing, pii, quality_rules, url_filter
+from interactome.llm import html_text, language_id, language_model, mixing, pii, quality_rules, url_filter
 from interactome.llm.annotate import rows
 from interactome.llm.decontamination import find_passages
 from interactome.llm.ngram_join import ngram_components
@@ -94,3 +94,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     found = html_text.extract_text(load_table(spark, tables_dir, "pages"), keep=["page_id", "url"])
     return rows(found, F.col("found.text").alias("text"), F.length("found.text").cast("long").alias("n_chars"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability, learned from four fifths of the documents."""
+    held_out = language_id.fold("doc_id", 5) == 1
+    scored = language_model.score_documents(load_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
