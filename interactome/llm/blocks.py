@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from interactome.llm.words import shingle_sets
+from interactome.llm.words import shingle_sets, slices
 
 GROUP_TEXTS = 256
 GROUP_SHINGLES = 1 << 19
@@ -24,11 +24,11 @@ _TILE = 4096
 
 
 def split_groups(members: DataFrame) -> DataFrame:
-    """Turn (id, n, key) into (id, n, grp): texts that share a key, in groups of bounded size."""
+    """Add ``part`` and ``parts`` to (id, n, key): texts that share a key, in parts of bounded size."""
     totals = members.groupBy("key").agg(F.count("*").alias("texts"), F.sum("n").alias("shingles"))
-    parts = F.greatest(F.ceil(F.col("texts") / GROUP_TEXTS), F.ceil(F.col("shingles") / GROUP_SHINGLES))
-    part = F.when(parts > 1, F.pmod(F.xxhash64("id"), parts)).otherwise(0)
-    return members.join(totals, "key").select("id", "n", F.xxhash64("key", part).alias("grp"))
+    parts = F.greatest(F.ceil(F.col("texts") / GROUP_TEXTS), F.ceil(F.col("shingles") / GROUP_SHINGLES)).cast("int")
+    joined = members.join(totals.select("key", parts.alias("parts")), "key")
+    return joined.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
 
 
 def _overlaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -68,39 +68,34 @@ def forest(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
         root = np.minimum(root, least)
 
 
+def _links(rows: pa.RecordBatch, percent: int, size: int) -> pa.RecordBatch:
+    """The forests of whole blocks, as (a, b)."""
+    block, ids = rows["block"].to_numpy(), rows["id"].to_numpy()
+    values, bounds = shingle_sets(rows["text"], size)
+    cuts = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1, [len(block)]]).tolist()
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        if high - low > 1:
+            at = bounds[low : high + 1]
+            root = forest(values[at[0] : at[-1]], at - at[0], percent)
+            moved = np.flatnonzero(root != np.arange(high - low))
+            a.append(ids[low + moved])
+            b.append(ids[low + root[moved]])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+
 def _opened(percent: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def close() -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held.clear()
-            block = rows["block"].to_numpy(zero_copy_only=False)
-            ids = rows["id"].to_numpy(zero_copy_only=False)
-            values, bounds = shingle_sets(rows["text"], size)
-            cuts = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1, [len(block)]]).tolist()
-            a, b = [], []
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
-                if hi - lo > 1:
-                    at = bounds[lo : hi + 1]
-                    root = forest(values[at[0] : at[-1]], at - at[0], percent)
-                    moved = np.flatnonzero(root != np.arange(hi - lo))
-                    a.append(ids[lo + moved])
-                    b.append(ids[lo + root[moved]])
-            a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-        last = None  # the block that may go on in the next batch
-        for batch in batches:
-            block = batch["block"].to_numpy(zero_copy_only=False)
-            starts = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1, [len(block)]]).tolist()
-            for lo, hi in zip(starts[:-1], starts[1:]):
-                if block[lo] != last and sum(x.nbytes for x in held) > 1 << 20:
-                    yield close()
-                held.append(batch.slice(lo, hi - lo))
-                last = block[lo]
-        if held:
-            yield close()
+        kept = None  # the last block may go on in the next piece
+        for piece in slices(batches, "text"):
+            rows = pa.Table.from_batches([kept, piece] if kept else [piece]).combine_chunks().to_batches()[0]
+            block = rows["block"].to_numpy()
+            last = int(np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))[-1])
+            kept = rows.slice(last)
+            if last:
+                yield _links(rows.slice(0, last), percent, size)
+        if kept:
+            yield _links(kept, percent, size)
 
     return run
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from interactome.llm.blocks import open_blocks, split_groups
 from interactome.llm.components import connected_components
+from interactome.llm.frequent import most_frequent
 from interactome.llm.words import lists, mix, shingle_sets, slices
 from interactome.sources.tables import materialize
 
@@ -59,15 +60,7 @@ def _frequent(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
     """The most frequent shingles of all texts, rising, ``MAX_FREQUENT`` at most."""
     counts = texts.select("text").mapInArrow(_frequent(size), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counts = materialize(counts, "frequent")
-    levels = counts.groupBy(F.floor(F.log2("n") * 4).alias("level")).count().orderBy(F.desc("level")).collect()
-    total, least = 0, 1000
-    for row in levels:
-        total += row["count"]
-        if total > MAX_FREQUENT:
-            break
-        least = row["level"]
-    found = counts.where(F.floor(F.log2("n") * 4) >= least).select("shingle").toArrow()["shingle"].to_numpy()
+    found = most_frequent(materialize(counts, "frequent"), MAX_FREQUENT)["shingle"].to_numpy()
     return np.sort(found.astype(np.int64).view(np.uint64))
 
 
@@ -117,7 +110,8 @@ def _groups(distinct: DataFrame) -> DataFrame:
     popular = keys.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
     chosen = keys.join(popular, "key").groupBy("id").agg(F.max(F.struct("texts", "key"))["key"].alias("key"))
     own = distinct.select("id", "n").join(chosen, "id", "left")
-    return split_groups(own.select("id", "n", F.coalesce("key", F.xxhash64("id")).alias("key")))
+    own = split_groups(own.select("id", "n", F.coalesce("key", F.xxhash64("id")).alias("key")))
+    return own.select("id", "n", F.xxhash64("key", "part").alias("grp"))
 
 
 def ngram_components(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 90, size: int = 3) -> DataFrame:

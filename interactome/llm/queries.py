@@ -13,6 +13,7 @@ from interactome.llm import html_text, language_id, language_model, mixing, pii,
 from interactome.llm.annotate import rows
 from interactome.llm.decontamination import find_passages
 from interactome.llm.ngram_join import ngram_components
+from interactome.llm.substring_dedup import repeated_passages
 from interactome.sources.tables import load_table, materialize
 
 URL_RULES = (
@@ -101,3 +102,8 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = language_id.fold("doc_id", 5) == 1
     scored = language_model.score_documents(load_table(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with passages of fifty words that other documents repeat."""
+    return repeated_passages(load_table(spark, tables_dir, "documents"))
