@@ -136,20 +136,26 @@ def ngram_components(documents: DataFrame, id_column: str = "doc_id", text_colum
     classes = materialize(filled.groupBy(*prints).agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
     copies = filled.select("id", *prints).join(classes.where("copies > 1"), prints).select(F.col("id").alias("a"), F.col("first").alias("b"))
     distinct = filled.where(F.size("rare") > 0).join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    distinct = materialize(distinct.select("id", "n", "rare", "keys"), "distinct")
-
-    groups = materialize(_groups(distinct), "groups")
-    unions = distinct.select("id", F.explode("rare").alias("shingle")).join(groups, "id")
-    unions = unions.groupBy("shingle", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    unions = materialize(unions, "unions")
-    left, right = unions.alias("l"), unions.alias("r")
-    close = (F.col("l.most") * 100 >= F.col("r.least") * percent) & (F.col("r.most") * 100 >= F.col("l.least") * percent)
-    pairs = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.grp") < F.col("r.grp")) & close)
-    pairs = pairs.groupBy(F.col("l.grp").alias("g"), F.col("r.grp").alias("h")).count().where(F.col("count") >= BOUND)
-    alone = groups.groupBy("grp").count().where("count > 1").select(F.col("grp").alias("g"), F.col("grp").alias("h"))
-    pairs = pairs.select("g", "h").union(alone).withColumn("block", F.xxhash64("g", "h"))
-    sides = pairs.select("block", F.explode(F.array_distinct(F.array("g", "h"))).alias("grp"))
-    blocks = sides.join(groups, "grp").select("block", "id")
+
+    # Most rare shingles stand in one text only and can't link anything.
+    held = distinct.select("id", F.explode("rare").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    held = materialize(held.join(materialize(shared.select("shingle"), "shared"), "shingle"), "held")
+    enough = held.groupBy("id").count().where(F.col("count") >= BOUND).select("id")
+    groups = materialize(_groups(distinct.join(enough, "id", "left_semi").select("id", "n", "keys")), "groups")
+
+    # A text's shingles against each group's union; in its own group, others must hold them too.
+    queries = held.join(groups, "id")
+    unions = queries.groupBy("shingle", F.col("grp").alias("other")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("members")
+    )
+    near = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
+    opened = queries.join(unions, "shingle").where(near & ((F.col("grp") != F.col("other")) | (F.col("members") > 1)))
+    opened = opened.groupBy("id", "grp", "other").count().where(F.col("count") >= BOUND)
+    blocks = opened.select(F.xxhash64(F.least("grp", "other"), F.greatest("grp", "other")).alias("block"), "id").distinct()
+    blocks = materialize(blocks, "blocks")
+    paired = blocks.groupBy("block").count().where("count > 1").select("block")
+    blocks = blocks.join(paired, "block", "left_semi")
     links = open_blocks(blocks, texts, percent, size)
 
     found = connected_components(links.union(copies))
