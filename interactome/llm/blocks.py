@@ -21,6 +21,7 @@ from interactome.llm.words import shingle_sets, slices
 GROUP_TEXTS = 256
 GROUP_SHINGLES = 1 << 19
 _TILE = 4096
+_PLACES = 1 << 21
 
 
 def split_groups(members: DataFrame) -> DataFrame:
@@ -100,6 +101,28 @@ def _opened(percent: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def _sieve(bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(np.unpackbits(bits.value).view(bool)[batch["place"].to_numpy()]))
+
+    return run
+
+
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of the texts (id, text) whose id is in the stored table ``ids``, and few others.
+
+    Tasks look ids up in a bit table of fixed size before any text is shuffled.  However many
+    ids there are, none is missed; with very many, more texts pass that a later join drops.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(_PLACES)).cast("int").alias("place")
+    bits = np.zeros(_PLACES, bool)
+    bits[ids.select(place).distinct().toArrow()["place"].to_numpy()] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    fields = "id long, text string, place int"
+    return texts.where("id IS NOT NULL").select("id", "text", place).mapInArrow(_sieve(shared), fields).select("id", "text")
+
+
 def open_blocks(blocks: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """Links (a, b) among the texts of each block: a spanning forest of all pairs at ``percent`` or more.
 

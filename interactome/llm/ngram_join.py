@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from interactome.llm.blocks import open_blocks, split_groups
+from interactome.llm.blocks import open_blocks, split_groups, texts_of
 from interactome.llm.components import connected_components
 from interactome.llm.frequent import most_frequent
 from interactome.llm.words import lists, mix, shingle_sets, slices
@@ -135,11 +135,12 @@ def ngram_components(documents: DataFrame, id_column: str = "doc_id", text_colum
     filled = sketches.where("n > 0 AND id IS NOT NULL")
     classes = materialize(filled.groupBy(*prints).agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
     copies = filled.select("id", *prints).join(classes.where("copies > 1"), prints).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    distinct = filled.where(F.size("rare") > 0).join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    copies = materialize(copies.where("a <> b"), "copies")
+    distinct = filled.where(F.size("rare") > 0).join(copies.select(F.col("a").alias("id")), "id", "left_anti")
 
     # Most rare shingles stand in one text only and can't link anything.
     held = distinct.select("id", F.explode("rare").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    shared = held.groupBy("shingle").count().where("count > 1")
     held = materialize(held.join(materialize(shared.select("shingle"), "shared"), "shingle"), "held")
     enough = held.groupBy("id").count().where(F.col("count") >= BOUND).select("id")
     groups = materialize(_groups(distinct.join(enough, "id", "left_semi").select("id", "n", "keys")), "groups")
@@ -156,7 +157,7 @@ def ngram_components(documents: DataFrame, id_column: str = "doc_id", text_colum
     blocks = materialize(blocks, "blocks")
     paired = blocks.groupBy("block").count().where("count > 1").select("block")
     blocks = blocks.join(paired, "block", "left_semi")
-    links = open_blocks(blocks, texts, percent, size)
+    links = open_blocks(blocks, texts_of(texts, blocks), percent, size)
 
     found = connected_components(links.union(copies))
     joined = sketches.select("id", "n").join(found.withColumnRenamed("node", "id"), "id", "left")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from interactome.llm.blocks import open_blocks, split_groups
+from interactome.llm.blocks import open_blocks, split_groups, texts_of
 from interactome.llm.components import connected_components
 from interactome.llm.words import lists, mix, shingle_numbers, slices, text_bytes, word_numbers, word_spans
 from interactome.sources.tables import materialize
@@ -115,7 +115,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     blocks = blocks.select(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "id")
     blocks = materialize(blocks, "blocks")
     located = distinct.join(blocks.select(F.col("id").alias("passage")).distinct(), "passage").select("passage", "at.*")
-    cut = texts.join(located, "id").select(F.col("passage").alias("id"), F.expr("substring(text, start + 1, end - start)").alias("text"))
+    located = materialize(located, "located")
+    cut = texts_of(texts, located).join(located, "id").select(F.col("passage").alias("id"), F.expr("substring(text, start + 1, end - start)").alias("text"))
     classes = connected_components(open_blocks(blocks, cut, percent, SHINGLE))
 
     known = distinct.select("passage", F.col("at.id").alias("first"), "last").join(classes.withColumnRenamed("node", "passage"), "passage", "left")
