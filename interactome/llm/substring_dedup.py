@@ -1,9 +1,10 @@
 """Passages that repeat across documents, found by MinHash banding.
 
 A passage is a run of 50 words that starts a paragraph, or starts a sentence and ends inside its
-paragraph; so a repeated stretch is found wherever its surroundings differ.  Passages whose
-MinHash bands collide are compared exactly, and linked ones form classes, of which every document
-but the first should lose its passage.
+paragraph; so a repeated stretch is found even if its surroundings differ.  Equal passages form a
+class.  Those that start paragraphs also get MinHash bands; where bands of different documents
+collide, passages are compared exactly, and linked ones join their classes.  Every document
+but the first of a class should lose its passage.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ _PASSAGES = "id long, start int, end int, passage long, bands array<long>"
 def bands_for(percent: int, recall: float = 0.94) -> int:
     """The fewest bands that let a pair of the given similarity collide with probability ``recall``.
 
-    A repeated stretch usually holds several passages, and one collision finds it.
+    A repeated stretch often opens several paragraphs, and one collision finds it.
     """
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** ROWS))
 
@@ -69,11 +70,12 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 continue
             shingles, _ = shingle_numbers(words, np.array([0, len(words)]), SHINGLE)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-            keys = np.empty((len(chosen), bands), np.uint64)
+            banded = opens[chosen]
+            keys = np.empty((int(banded.sum()), bands), np.uint64)
             for band in range(bands):
-                key = np.full(len(chosen), band, np.uint64)
+                key = np.full(len(keys), band, np.uint64)
                 for row in range(ROWS):
-                    key = mix(key * np.uint64(31) + _least(mix(shingles + np.uint64(band * ROWS + row + 1)), width)[chosen])
+                    key = mix(key * np.uint64(31) + _least(mix(shingles + np.uint64(band * ROWS + row + 1)), width)[chosen[banded]])
                 keys[:, band] = key
             points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
             text = np.searchsorted(counts, chosen, side="right") - 1
@@ -84,7 +86,7 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     pa.array((points[starts[chosen]] - base).astype(np.int32)),
                     pa.array((points[ends[chosen + WORDS - 1]] - base).astype(np.int32)),
                     pa.array((sums[chosen + width] - sums[chosen]).view(np.int64)),
-                    lists(keys.ravel(), np.arange(len(chosen) + 1) * bands),
+                    lists(keys.ravel(), np.concatenate([[0], np.cumsum(banded)]) * bands),
                 ],
                 ["id", "start", "end", "passage", "bands"],
             )
@@ -103,23 +105,24 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id IS NOT NULL")
     passages = materialize(texts.mapInArrow(_passages(bands_for(percent)), _PASSAGES), "passages")
-    place = F.struct("id", "start", "end")
-    distinct = passages.groupBy("passage").agg(F.min(place).alias("at"), F.max("id").alias("last"), F.first("bands").alias("bands"))
-    distinct = materialize(distinct, "distinct")
+    banded = passages.where(F.size("bands") > 0).groupBy("passage")
+    banded = materialize(banded.agg(F.min(F.struct("id", "start", "end")).alias("at"), F.first("bands").alias("bands")), "banded")
 
-    keys = distinct.select("passage", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("passage").alias("low"), F.max("passage").alias("high")).where("low <> high")
+    # Passages of one document that overlap also collide; only keys of several documents matter.
+    keys = banded.select("passage", F.col("at.id").alias("first"), F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low <> high")
     members = keys.join(materialize(shared.select("key"), "collisions"), "key").select(F.col("passage").alias("id"), F.lit(WORDS).alias("n"), "key")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     blocks = split_groups(members).withColumn("other", other)
     blocks = blocks.select(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "id")
     blocks = materialize(blocks, "blocks")
-    located = distinct.join(blocks.select(F.col("id").alias("passage")).distinct(), "passage").select("passage", "at.*")
+    located = banded.join(blocks.select(F.col("id").alias("passage")).distinct(), "passage").select("passage", "at.*")
     located = materialize(located, "located")
     cut = texts_of(texts, located).join(located, "id").select(F.col("passage").alias("id"), F.expr("substring(text, start + 1, end - start)").alias("text"))
     classes = connected_components(open_blocks(blocks, cut, percent, SHINGLE))
 
-    known = distinct.select("passage", F.col("at.id").alias("first"), "last").join(classes.withColumnRenamed("node", "passage"), "passage", "left")
+    ends = passages.groupBy("passage").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    known = ends.join(classes.withColumnRenamed("node", "passage"), "passage", "left")
     known = known.where("first <> last OR component IS NOT NULL").withColumn("class", F.coalesce("component", "passage"))
     known = materialize(known.select("passage", "class", "first", "last"), "repeats")
     across = known.groupBy("class").agg(F.min("first").alias("first_id"), F.max("last").alias("last_id")).where("first_id <> last_id")
