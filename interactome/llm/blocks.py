@@ -128,5 +128,5 @@ def open_blocks(blocks: DataFrame, texts: DataFrame, percent: int, size: int) ->
 
     ``blocks`` has (block, id), ``texts`` has (id, text); shingles have ``size`` words.
     """
-    held = blocks.join(texts, "id").select("block", "id", "text").repartition("block").sortWithinPartitions("block")
+    held = blocks.join(texts, "id").select("block", "id", "text").repartition("block").sortWithinPartitions("block", "id")
     return held.mapInArrow(_opened(percent, size), "a long, b long")

@@ -17,8 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     written as tables, and they end when no label changes.  Nodes without links do
     not appear.  An empty table gives an empty table.
     """
-    links = links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    # Stored once: a second run of the plan could find other links of the same components.
+    links = materialize(links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b").select("a", "b"), "found")
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = materialize(both.distinct(), "links")
     labels = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "labels")
     while True:
