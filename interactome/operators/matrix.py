@@ -7,7 +7,7 @@ of runs is not limited by pivot discovery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from interactome.functions import format_number, quote_field
@@ -97,36 +97,45 @@ def sorted_runs(means: DataFrame, max_runs: int = MAX_MATRIX_RUNS) -> list[str]:
     return [r.run for r in rows]
 
 
-def _cell_map(means: DataFrame) -> DataFrame:
-    return means.groupBy("prey").agg(
-        F.map_from_entries(F.collect_list(F.struct("run", "quantity"))).alias("cells")
-    )
+def _placed(rows: DataFrame, runs: list[str]) -> DataFrame:
+    """Add ``place``, the run's position in ``runs``; null for a null run."""
+    names = F.lit(runs) if runs else F.array().cast("array<string>")
+    places = rows.sparkSession.range(1).select(F.posexplode(names).alias("place", "run"))
+    return rows.join(places, "run", "left")
 
 
-def _aligned(runs: list[str]):
-    # One array literal, not one expression per run, so wide matrices keep small plans.
-    names = F.lit(runs) if runs else F.array().cast("array<string>")
-    return F.transform(names, lambda r: F.coalesce(F.try_element_at(F.col("cells"), r), F.lit(0.0)))
+def _aligned(n_runs: int) -> Column:
+    """``cells``, sorted (place, quantity) pairs, as one quantity per run with 0.0 in the gaps.
+
+    Each cell brings the zeros before it, so a line takes one pass however many runs there are.
+    """
+
+    def zeros(n: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), n.cast("int"))
+
+    def before(i: Column) -> Column:
+        return F.coalesce(F.get("cells", i - 1)["place"], F.lit(-1))
+
+    filled = F.transform("cells", lambda c, i: F.concat(zeros(c["place"] - before(i) - 1), F.array(c["quantity"])))
+    return F.concat(F.flatten(filled), zeros(F.lit(n_runs - 1) - before(F.size("cells"))))
 
 
 def prey_intensity_vectors(means: DataFrame, lengths: DataFrame, runs: list[str]) -> DataFrame:
     """One row per prey: its quantities as an array aligned with ``runs``."""
-    return (
-        _cell_map(means)
-        .join(lengths, "prey", "left")
-        .select("prey", "length", _aligned(runs).alias("intensities"))
-    )
+    cells = F.sort_array(F.collect_list(F.struct("place", "quantity"))).alias("cells")
+    grouped = _placed(means, runs).groupBy("prey").agg(cells)
+    return grouped.join(lengths, "prey", "left").select("prey", "length", _aligned(len(runs)).alias("intensities"))
 
 
-def matrix_rows(stats: DataFrame) -> DataFrame:
-    """Per matrix prey, its run-to-mean map and its length, in one grouping of the cells.
+def matrix_rows(stats: DataFrame, runs: list[str]) -> DataFrame:
+    """Per matrix prey, its means with their places in ``runs`` and its length, in one grouping of the cells.
 
     Cells with a null run count for the length only; a prey without any run
     is not a matrix prey.
     """
-    cell = F.when(F.col("run").isNotNull(), F.struct("run", (F.col("q_sum") / F.col("n_obs")).alias("quantity")))
-    grouped = stats.groupBy("prey").agg(
-        F.map_from_entries(F.collect_list(cell)).alias("cells"),
+    cell = F.when(F.col("place").isNotNull(), F.struct("place", (F.col("q_sum") / F.col("n_obs")).alias("quantity")))
+    grouped = _placed(stats, runs).groupBy("prey").agg(
+        F.sort_array(F.collect_list(cell)).alias("cells"),
         F.try_divide(F.sum("len_sum"), F.sum("len_n").cast("double")).alias("length"),
     )
     return grouped.filter(F.size("cells") > 0)
@@ -202,14 +211,14 @@ def matrix_body(stats: DataFrame, runs: list[str], first_line: int = 4) -> DataF
     run in the order of ``runs``; a prey with a tab, quote or line break is
     quoted.
     """
-    values = F.array_join(F.transform(_aligned(runs), lambda q: format_number(q)), "\t")
+    values = F.array_join(F.transform(_aligned(len(runs)), lambda q: format_number(q)), "\t")
     length_text = F.coalesce(format_number("length"), F.lit(""))
     parts = [quote_field("prey"), F.lit("#"), length_text, F.lit("#")]
     line = F.concat_ws("\t", *parts) if not runs else F.concat_ws("\t", *parts, values)
-    rows = matrix_rows(stats)
+    rows = matrix_rows(stats, runs)
     # Number the prey keys alone (range partitioning samples its input), then
     # attach each wide line once.
-    numbered = number_rows(rows.select("prey"), ["prey"], "line_no", first_line)
+    numbered = number_rows(stats.filter("run IS NOT NULL").select("prey").distinct(), ["prey"], "line_no", first_line)
     return rows.select("prey", line.alias("line")).join(numbered, "prey").select("line_no", "line")
 
 

@@ -7,7 +7,8 @@ Bioinformatics 2015):
 * abundance: the prey's mean normalised intensity over the bait's replicate
   runs, scaled by the largest such mean so that it lies in 0..1;
 * reproducibility: the normalised entropy of the prey's intensity across the
-  bait's replicates, 1 for an even spread and 0 for a single replicate;
+  bait's replicates, 1 for an even spread and 0 where one of several holds all; a
+  bait with one run has nothing to compare and gets 1;
 * specificity: the pair's mean relative to the sum of the prey's means over
   every bait (controls included), so a prey seen with one bait only scores 1;
   baits sharing a similar-bait label (``bait_sims``) are left out of each
@@ -52,22 +53,23 @@ def interaction_scores(means: DataFrame, lengths: DataFrame, labels: DataFrame)
     )
     totals = sized.groupBy("run").agg(F.sum("x").alias("_total"))
     norm = sized.join(totals, "run").select(
-        "prey", "run", F.try_divide(F.col("x"), F.col("_total")).alias("x")
-    ).filter(F.col("x") > 0)
+        "prey", "run", F.coalesce(F.try_divide(F.col("x"), F.col("_total")), F.lit(0.0)).alias("x")
+    )
     n_runs = usable.groupBy("bait").agg(
         F.count(F.lit(1)).alias("n_runs"),
         F.coalesce(F.max(F.col("condition") == "control"), F.lit(False)).alias("is_control"),
         F.min("_sims").alias("_sims"),
     )
     per_pair = norm.join(usable.select("run", "bait"), "run").groupBy("bait", "prey").agg(
-        F.sum("x").alias("_s"), F.sum(F.col("x") * F.log("x")).alias("_sxl"), F.count(F.lit(1)).alias("n_detected")
+        F.sum("x").alias("_s"), F.coalesce(F.sum(F.when(F.col("x") > 0, F.col("x") * F.log("x"))), F.lit(0.0)).alias("_sxl"), F.count(F.lit(1)).alias("n_detected")
     )
     # Read by four branches below (totals, similar-bait totals, maximum, scores): written once.
     pairs = materialize(
         per_pair.join(n_runs, "bait").withColumn("_mean", F.col("_s") / F.col("n_runs")), "score_pairs"
     )
-    entropy = F.log("_s") - F.col("_sxl") / F.col("_s")
-    reproducibility = F.when(F.col("n_runs") > 1, F.greatest(F.lit(0.0), F.least(F.lit(1.0), entropy / F.log("n_runs")))).otherwise(
+    entropy = F.log("_s") - F.try_divide("_sxl", "_s")
+    measured = F.col("_s") > 0  # a pair found without any intensity has zero components
+    reproducibility = F.when(~measured, 0.0).when(F.col("n_runs") > 1, F.greatest(F.lit(0.0), F.least(F.lit(1.0), entropy / F.log("n_runs")))).otherwise(
         F.lit(1.0)
     )
     prey_total = pairs.groupBy("prey").agg(F.sum("_mean").alias("_prey_total"))
@@ -79,9 +81,9 @@ def interaction_scores(means: DataFrame, lengths: DataFrame, labels: DataFrame)
         "prey",
         "n_runs",
         "n_detected",
-        (F.col("_mean") / top).alias("abundance"),
+        F.when(measured, F.col("_mean") / top).otherwise(0.0).alias("abundance"),
         reproducibility.alias("reproducibility"),
-        (F.col("_mean") / denominator).alias("specificity"),
+        F.when(measured, F.col("_mean") / denominator).otherwise(0.0).alias("specificity"),
     )
     score = (
         F.lit(REPRODUCIBILITY_WEIGHT) * F.col("reproducibility")

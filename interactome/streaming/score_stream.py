@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from interactome.operators.overlap import DEFAULT_THRESHOLD
-from interactome.sources.tsv import score_columns, text_schema, text_stream_options
+from interactome.sources.tsv import ANY_AGE, score_columns, text_schema, text_stream_options
 
 # Columns of a scorer result file in the order the scorer writes them.
 RESULT_COLUMNS = ("Bait", "Prey", "PreyGene", "Abundance", "Reproducibility", "Specificity", "Score")
@@ -28,7 +28,7 @@ def score_stream(
     spark: SparkSession, landing: str, columns: Sequence[str] = RESULT_COLUMNS, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming rows of the scorer result files landing in ``landing`` (all new files per trigger by default)."""
-    reader = spark.readStream.schema(text_schema(columns)).options(**text_stream_options())
+    reader = spark.readStream.schema(text_schema(columns)).options(**text_stream_options(), maxFileAge=ANY_AGE)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return score_columns(reader.csv(landing))

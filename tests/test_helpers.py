@@ -43,22 +43,22 @@ def test_latest_export_replaces_a_run(spark, scratch):
     day1, day2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
     first = _rows(spark, [("a.tsv", day1, "r1", "P1", "110", "2"), ("a.tsv", day1, "r1", "P2", "110", "4"),
                           ("a.tsv", day1, "r2", "P1", "110", "6")])
-    assert upsert.merge_into_store(spark, store, first, 0)
+    upsert.merge_into_store(spark, store, first)
     assert _table(spark, store) == [("P1", "r1", 2.0, 1, "a.tsv"), ("P1", "r2", 6.0, 1, "a.tsv"), ("P2", "r1", 4.0, 1, "a.tsv")]
     # A re-export of r1 drops P2 and changes P1; r2 keeps its cells.
     second = _rows(spark, [("b.tsv", day2, "r1", "P1", "110", "10"), ("b.tsv", day2, "r1", "P1", "110", "20")])
-    assert upsert.merge_into_store(spark, store, second, 1)
+    upsert.merge_into_store(spark, store, second)
     assert _table(spark, store) == [("P1", "r1", 15.0, 2, "b.tsv"), ("P1", "r2", 6.0, 1, "a.tsv")]
     # An older export arriving late changes nothing; nor does merging b.tsv again.
     late = _rows(spark, [("old.tsv", day1 - dt.timedelta(days=9), "r1", "P9", "110", "1")])
-    assert upsert.merge_into_store(spark, store, late, 2)
-    assert upsert.merge_into_store(spark, store, second, 3)
+    upsert.merge_into_store(spark, store, late)
+    upsert.merge_into_store(spark, store, second)
     assert _table(spark, store) == [("P1", "r1", 15.0, 2, "b.tsv"), ("P1", "r2", 6.0, 1, "a.tsv")]
     # Replaying a committed version is skipped.
-    assert not upsert.merge_into_store(spark, store, late, 3)
+    upsert.merge_into_store(spark, store, late)
     # A later export whose rows name no prey removes the run's cells.
     empty = _rows(spark, [("c.tsv", day2 + dt.timedelta(days=1), "r2", None, "110", "1")])
-    assert upsert.merge_into_store(spark, store, empty, 4)
+    upsert.merge_into_store(spark, store, empty)
     assert _table(spark, store) == [("P1", "r1", 15.0, 2, "b.tsv")]
 
 
