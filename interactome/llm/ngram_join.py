@@ -136,14 +136,15 @@ def ngram_components(documents: DataFrame, id_column: str = "doc_id", text_colum
     classes = materialize(filled.groupBy(*prints).agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
     copies = filled.select("id", *prints).join(classes.where("copies > 1"), prints).select(F.col("id").alias("a"), F.col("first").alias("b"))
     copies = materialize(copies.where("a <> b"), "copies")
-    distinct = filled.where(F.size("rare") > 0).join(copies.select(F.col("a").alias("id")), "id", "left_anti")
+    later = copies.select(F.col("a").alias("id"))
 
     # Most rare shingles stand in one text only and can't link anything.
-    held = distinct.select("id", F.explode("rare").alias("shingle"))
+    held = filled.select("id", F.explode("rare").alias("shingle"))
     shared = held.groupBy("shingle").count().where("count > 1")
-    held = materialize(held.join(materialize(shared.select("shingle"), "shared"), "shingle"), "held")
+    held = held.join(materialize(shared.select("shingle"), "shared"), "shingle")
+    held = materialize(held.join(later, "id", "left_anti"), "held")
     enough = held.groupBy("id").count().where(F.col("count") >= BOUND).select("id")
-    groups = materialize(_groups(distinct.join(enough, "id", "left_semi").select("id", "n", "keys")), "groups")
+    groups = materialize(_groups(filled.select("id", "n", "keys").join(enough, "id", "left_semi")), "groups")
 
     # A text's shingles against each group's union; in its own group, others must hold them too.
     queries = held.join(groups, "id")
