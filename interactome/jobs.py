@@ -183,7 +183,7 @@ def run_name_cleanup(spark: SparkSession, tables_dir: str, remove: str = EXAMPLE
 def report_to_matrix_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headless conversion into one matrix file; fails on malformed groups."""
     target = scratch_path(spark, "matrix")
-    return conversion.report_to_matrix_file(_raw_report(spark, tables_dir), target)
+    return conversion.report_to_matrix_file(load_table(spark, tables_dir, "corrected_report"), target)
 
 
 def report_to_matrix_file_clean_runs(
@@ -191,17 +191,24 @@ def report_to_matrix_file_clean_runs(
 ) -> DataFrame:
     """The conversion with a literal removed from every run name first."""
     target = scratch_path(spark, "matrix")
-    return conversion.report_to_matrix_file(_raw_report(spark, tables_dir), target, remove=remove)
+    return conversion.report_to_matrix_file(load_table(spark, tables_dir, "corrected_report"), target, remove=remove)
 
 
 def labelled_matrix_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conversion with bait labels from the design in the header."""
     target = scratch_path(spark, "matrix")
     return conversion.report_to_matrix_file(
-        _raw_report(spark, tables_dir), target, design=_design(spark, tables_dir)
+        load_table(spark, tables_dir, "corrected_report"), target, design=_design(spark, tables_dir)
     )
 
 
+def labelled_matrix_file_derived_baits(spark: SparkSession, tables_dir: str, rule: str = EXAMPLE_BAIT_RULE) -> DataFrame:
+    """The conversion with bait labels derived from the run names in the header."""
+    report = load_table(spark, tables_dir, "corrected_report")
+    runs = clean_report(report).filter("run IS NOT NULL").select("run").distinct()
+    return conversion.report_to_matrix_file(report, scratch_path(spark, "matrix"), design=design_ops.derive_baits(runs, rule))
+
+
 def quarantine_mismatched_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conversion that sets malformed rows aside instead of failing."""
     target = scratch_path(spark, "matrix")

@@ -15,7 +15,10 @@ def latest_registration(design: DataFrame) -> DataFrame:
 
     Rows with a null bait are ignored.  A max over a struct keeps this a
     partial aggregate, so a run registered many times costs no more than one.
+    Only run and bait are required; a plain list of labels is a design too.
     """
+    types = {"registered_at": "timestamp", "sample_id": "long", "bait_sims": "string", "condition": "string"}
+    design = design.withColumns({c: F.lit(None).cast(t) for c, t in types.items() if c not in design.columns})
     usable = design.filter(F.col("bait").isNotNull())
     latest = usable.groupBy("run").agg(
         F.max(F.struct("registered_at", "sample_id", "bait", "bait_sims", "condition")).alias("_l")
