@@ -121,7 +121,8 @@ def prey_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prey_run_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense long matrix with absent cells as 0.0 and each prey's length."""
     stats = _stats(spark, tables_dir, materialize=True)
-    return matrix_ops.prey_run_matrix(matrix_ops.prey_run_means(stats), matrix_ops.prey_lengths(stats))
+    means = matrix_ops.prey_run_means(stats)
+    return matrix_ops.prey_run_matrix(means, matrix_ops.prey_lengths(stats), matrix_ops.sorted_runs(means))
 
 
 def prey_intensity_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from interactome.sources.tables import materialize
 
-# Label propagation needs about half the graph's diameter in rounds; this
-# bounds the diameter the job accepts before it gives up.
-MAX_ROUNDS = 200
 
-
-def bait_prey_components(sets: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bait_prey_components(sets: DataFrame) -> DataFrame:
     """Label every bait and prey with the least bait name of its component.
 
     Minimum-label propagation on the bipartite graph: each round a prey takes
@@ -26,8 +22,7 @@ def bait_prey_components(sets: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     """
     edges = materialize(sets.select("bait", "prey").distinct(), "edges")
     bait_label = edges.select("bait").distinct().withColumn("label", F.col("bait"))
-    prey_label = None
-    for _ in range(max_rounds):
+    while True:
         prey_label = edges.join(bait_label, "bait").groupBy("prey").agg(F.min("label").alias("label"))
         stepped = edges.join(prey_label, "prey").groupBy("bait").agg(F.min("label").alias("label"))
         jumped = stepped.join(
@@ -40,8 +35,6 @@ def bait_prey_components(sets: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
         bait_label = new_bait
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     prey_label = edges.join(bait_label, "bait").groupBy("prey").agg(F.min("label").alias("label"))
     nodes = bait_label.select(F.col("bait").alias("node"), F.lit("bait").alias("kind"), "label").unionByName(
         prey_label.select(F.col("prey").alias("node"), F.lit("prey").alias("kind"), "label")

@@ -11,12 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from interactome.functions import format_number, quote_field
-from interactome.operators.indexing import dense_product, number_rows
+from interactome.operators.indexing import number_rows
 from interactome.operators.reshape import OBSERVATIONS_SQL
 
-# More distinct runs than this cannot be written as one matrix line per prey.
-MAX_MATRIX_RUNS = 100_000
-
 
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose grouping keys are all present."""
@@ -77,30 +74,28 @@ def matrix_preys(means: DataFrame, lengths: DataFrame) -> DataFrame:
     return means.select("prey").distinct().join(lengths, "prey", "left")
 
 
-def prey_run_matrix(means: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Dense long matrix: every matrix prey by every matrix run, absent cells 0.0."""
-    grid = dense_product(matrix_preys(means, lengths), matrix_runs(means))
-    return grid.join(means.select("prey", "run", "quantity"), ["prey", "run"], "left").select(
-        "prey", "run", F.coalesce("quantity", F.lit(0.0)).alias("quantity"), "length"
-    )
+def prey_run_matrix(means: DataFrame, lengths: DataFrame, runs: list[str]) -> DataFrame:
+    """Dense long matrix: every matrix prey by every run, absent cells 0.0.
+
+    Only measured cells are shuffled; each prey is spread over the runs afterwards.
+    """
+    vectors = prey_intensity_vectors(means, lengths, runs)
+    cells = vectors.select("prey", "length", F.posexplode("intensities").alias("place", "quantity"))
+    return cells.select("prey", F.get(_names(runs), F.col("place")).alias("run"), "quantity", "length")
 
 
-def sorted_runs(means: DataFrame, max_runs: int = MAX_MATRIX_RUNS) -> list[str]:
-    """Matrix run names in binary order, checked against ``max_runs``.
+def sorted_runs(means: DataFrame) -> list[str]:
+    """Matrix run names in binary order: the columns of a file line.  Only names reach the driver."""
+    return [r.run for r in matrix_runs(means).orderBy("run").collect()]
 
-    These names become the columns of a file line, so their number is what
-    bounds the width of the output; only names reach the driver.
-    """
-    rows = matrix_runs(means).orderBy("run").limit(max_runs + 1).collect()
-    if len(rows) > max_runs:
-        raise ValueError(f"more than {max_runs} runs: too wide for one matrix line per prey")
-    return [r.run for r in rows]
+
+def _names(runs: list[str]) -> Column:
+    return F.lit(runs) if runs else F.array().cast("array<string>")
 
 
 def _placed(rows: DataFrame, runs: list[str]) -> DataFrame:
     """Add ``place``, the run's position in ``runs``; null for a null run."""
-    names = F.lit(runs) if runs else F.array().cast("array<string>")
-    places = rows.sparkSession.range(1).select(F.posexplode(names).alias("place", "run"))
+    places = rows.sparkSession.range(1).select(F.posexplode(_names(runs)).alias("place", "run"))
     return rows.join(places, "run", "left")
 
 
@@ -196,11 +191,10 @@ def sort_preys(matrix: DataFrame) -> DataFrame:
     return matrix.orderBy("Prey")
 
 
-def wide_matrix(stats: DataFrame, max_runs: int = MAX_MATRIX_RUNS) -> DataFrame:
+def wide_matrix(stats: DataFrame) -> DataFrame:
     """The scorer's matrix as a DataFrame: Prey, #, Length, BaitSims, one column per run."""
     means = prey_run_means(stats)
-    runs = sorted_runs(means, max_runs)
-    wide = pivot_runs(means, runs)
+    wide = pivot_runs(means, sorted_runs(means))
     return sort_preys(order_matrix_columns(add_marker_columns(attach_length(wide, prey_lengths(stats)))))
 
 

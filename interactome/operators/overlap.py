@@ -63,14 +63,13 @@ def membership_matrix(sets: DataFrame, baits: DataFrame) -> DataFrame:
     """Element-by-set 0/1 matrix in long form over the union of all sets.
 
     Every union prey gets a row for every listed bait (the dense matrix is the
-    requested output), 1 where the prey is in that bait's set.
+    requested output), 1 where the prey is in that bait's set.  Each prey carries
+    its own baits into the product, so the dense result is not shuffled.
     """
-    union = sets.select("prey").distinct()
+    union = sets.groupBy("prey").agg(F.collect_set("bait").alias("_found"))
     grid = dense_product(union, baits.select("bait").distinct())
-    member = sets.select("prey", "bait", F.lit(1).alias("member"))
-    return grid.join(member, ["prey", "bait"], "left").select(
-        "prey", "bait", F.coalesce("member", F.lit(0)).cast("int").alias("member")
-    )
+    member = F.array_contains("_found", F.col("bait")) & F.col("prey").isNotNull()
+    return grid.select("prey", "bait", F.coalesce(member, F.lit(False)).cast("int").alias("member"))
 
 
 def prey_combinations(sets: DataFrame) -> DataFrame:
@@ -114,8 +113,8 @@ def top_sets(sizes: DataFrame, n: int = DEFAULT_SETS) -> DataFrame:
 
 
 def restrict_sets(sets: DataFrame, baits: DataFrame) -> DataFrame:
-    """Only the sets of the given baits (a small, bounded frame such as a top-n)."""
-    return sets.join(F.broadcast(baits.select("bait")), "bait", "left_semi")
+    """Only the sets of the given baits."""
+    return sets.join(baits.select("bait"), "bait", "left_semi")
 
 
 def prey_hit_degree(sets: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from interactome.functions import clean_run_name
 from interactome.operators.design import assign_baits, header_lines
 from interactome.operators.matrix import (
-    MAX_MATRIX_RUNS,
     cell_stats,
     matrix_body,
     matrix_runs,
@@ -59,15 +58,18 @@ def prepare_report(report: DataFrame, remove: str | None = None) -> DataFrame:
 
 
 def check_groups(report: DataFrame) -> None:
-    """Fail, naming the first malformed rows, when any protein group is mismatched."""
+    """Fail when any protein group is mismatched, with the number of malformed rows and some of them."""
     cols = [c for c in ("source_file", "run", "precursor_id", "accessions", "mol_weight") if c in report.columns]
-    bad = split_mismatches(report).select(*cols, "n_accessions", "n_mol_weight").limit(REPORTED_MISMATCHES).collect()
+    mismatches = split_mismatches(report).select(*cols, "n_accessions", "n_mol_weight")
+    bad = mismatches.limit(REPORTED_MISMATCHES).collect()
     if bad:
         listed = "; ".join(
             ", ".join(f"{c}={r[c]!r}" for c in cols) + f" ({r.n_accessions} accessions, {r.n_mol_weight} weights)"
             for r in bad
         )
-        raise MismatchedGroupsError(f"protein groups with mismatched member counts: {listed}")
+        raise MismatchedGroupsError(
+            f"{mismatches.count()} rows have protein groups with mismatched member counts; {len(bad)} of them: {listed}"
+        )
 
 
 def matrix_parts(report: DataFrame, materialize: bool = True) -> MatrixParts:
@@ -87,11 +89,9 @@ def matrix_parts(report: DataFrame, materialize: bool = True) -> MatrixParts:
     return MatrixParts(stats, prey_run_means(stats), prey_lengths(stats), int(bad))
 
 
-def matrix_lines(
-    parts: MatrixParts, design: DataFrame | None = None, max_runs: int = MAX_MATRIX_RUNS
-) -> DataFrame:
+def matrix_lines(parts: MatrixParts, design: DataFrame | None = None) -> DataFrame:
     """All lines of the matrix file as (line_no, line): three header lines, then one per prey."""
-    runs = sorted_runs(parts.means, max_runs)
+    runs = sorted_runs(parts.means)
     labels = assign_baits(matrix_runs(parts.means), design)
     header = header_lines(labels).select(F.col("line_no").cast("long"), "line")
     body = matrix_body(parts.stats, runs, first_line=4)
@@ -99,9 +99,7 @@ def matrix_lines(
     return materialize_table(header.unionByName(body), "lines")
 
 
-def build_matrix(
-    report: DataFrame, remove: str | None = None, max_runs: int = MAX_MATRIX_RUNS
-) -> DataFrame:
+def build_matrix(report: DataFrame, remove: str | None = None) -> DataFrame:
     """Report to the wide matrix DataFrame (Prey, #, Length, BaitSims, runs...), sorted by prey.
 
     Fails like the file conversion on malformed protein groups, and refuses
@@ -111,7 +109,7 @@ def build_matrix(
     parts = matrix_parts(clean)
     if parts.n_mismatched:
         check_groups(clean)
-    return wide_matrix(parts.stats, max_runs)
+    return wide_matrix(parts.stats)
 
 
 def report_to_matrix_file(
@@ -119,7 +117,6 @@ def report_to_matrix_file(
     target: str,
     design: DataFrame | None = None,
     remove: str | None = None,
-    max_runs: int = MAX_MATRIX_RUNS,
     single_file: bool = True,
 ) -> DataFrame:
     """Convert a report to one matrix file at ``target``; fails on malformed groups.
@@ -134,7 +131,7 @@ def report_to_matrix_file(
     parts = matrix_parts(clean)
     if parts.n_mismatched:
         check_groups(clean)
-    lines = matrix_lines(parts, design, max_runs)
+    lines = matrix_lines(parts, design)
     write_lines(lines, target, single_file=single_file)
     return lines
 
@@ -145,7 +142,6 @@ def quarantine_mismatched_groups(
     quarantine_target: str,
     design: DataFrame | None = None,
     remove: str | None = None,
-    max_runs: int = MAX_MATRIX_RUNS,
     single_file: bool = True,
 ) -> DataFrame:
     """Convert despite malformed groups: those rows go to a quarantine table.
@@ -158,7 +154,7 @@ def quarantine_mismatched_groups(
     bad = split_mismatches(clean).withColumnRenamed("n_mol_weight", "n_weights")
     # The quarantine scan runs only when the aggregation pass met malformed rows.
     write_table(bad if parts.n_mismatched else bad.limit(0), quarantine_target)
-    lines = matrix_lines(parts, design, max_runs)
+    lines = matrix_lines(parts, design)
     write_lines(lines, target, single_file=single_file)
     return lines
 

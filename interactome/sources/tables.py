@@ -55,16 +55,21 @@ def clean_report(report: DataFrame) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that setting names storage every executor can reach.  Only
-    when it is unset (a laptop, a test) is a fresh local folder taken and made
-    the context's checkpoint folder.
+    On a cluster that setting, or the context's checkpoint folder, must name
+    storage that every executor can reach; without it this fails.  Only in local
+    mode (a laptop, a test) is a fresh local folder taken and made the context's
+    checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.split("[")[0] != "local":
+        if not current:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        return current.rstrip("/")
     if current:
-        return current[len("file:"):].rstrip("/") if current.startswith("file:") else current.rstrip("/")
+        return current.removeprefix("file:").rstrip("/")
     local = tempfile.mkdtemp(prefix="interactome-")
     spark.sparkContext.setCheckpointDir(local)
     return checkpoint_root(spark)

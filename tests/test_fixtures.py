@@ -244,8 +244,29 @@ def test_report_reader_rejects_missing_and_reordered_columns(spark, scratch):
         os.path.join(reordered, "b.tsv"),
         "PG.ProteinAccessions\tR.FileName\tPG.MolecularWeight\tPEP.MS1Quantity\tExtra\nP\tr\t1\t2\tx\n",
     )
-    with pytest.raises(Exception, match="header"):
-        read_report_files(spark, reordered).collect()
+    with pytest.raises(ValueError, match="header"):
+        read_report_files(spark, reordered)
+
+
+def test_report_reader_checks_every_file(spark, scratch):
+    names = HEADER.strip().split("\t")
+
+    def landed(name, header):
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        _write(os.path.join(folder, "a.tsv"), HEADER + "r1\tP1\t1\t2\tx\n")
+        _write(os.path.join(folder, "b [1].tsv"), "\n" + "\t".join(header) + "\n" + "\t".join(f"{c}!" for c in header) + "\n")
+        return folder
+
+    with pytest.raises(ValueError, match=r"b.*lacks required column\(s\): PG.MolecularWeight"):
+        read_report_files(spark, landed("lacking", [n for n in names if n != "PG.MolecularWeight"]))
+    with pytest.raises(ValueError, match="differently"):
+        read_report_files(spark, landed("unused", ["Extra", *names[:4]]))
+    rows = read_report_files(spark, landed("wider", ["New", *names, "PG.Genes"])).orderBy("source_file").collect()
+    assert [(r.run, r.accessions, r.quantity, r.genes) for r in rows] == [
+        ("r1", "P1", "2", None),
+        ("R.FileName!", "PG.ProteinAccessions!", "PEP.MS1Quantity!", "PG.Genes!"),
+    ]
 
 
 def test_score_reader(spark, scratch):

@@ -51,3 +51,9 @@ def test_top_k_windows_are_limited_before_the_shuffle(spark, data_root):
 def test_dense_outputs_are_equi_joins(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
+
+
+def test_dense_matrix_is_expanded_after_the_last_shuffle(spark, data_root):
+    plan = _plan(jobs.prey_run_matrix(spark, os.path.join(data_root, "sf0.001")))
+    above = plan[: plan.index("Generate posexplode(")]
+    assert "Exchange" not in above and "Join" not in above, plan
