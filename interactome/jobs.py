@@ -20,7 +20,7 @@ from interactome.operators import profiles as profile_ops
 from interactome.operators import quality as quality_ops
 from interactome.operators import scoring as scoring_ops
 from interactome.operators import sketches as sketch_ops
-from interactome.operators.reshape import observations, split_mismatches as _split_mismatches
+from interactome.operators.reshape import named_preys, observations, split_mismatches as _split_mismatches
 from interactome.operators.reshape import split_protein_groups as _split_protein_groups
 from interactome.plans import conversion
 from interactome.plans import overlap_analysis
@@ -374,6 +374,20 @@ def hit_intensity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_ops.hit_intensity_profile(_sets(spark, tables_dir), means, _run_labels(spark, tables_dir, means))
 
 
+def hit_peptide_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Significant pairs with the precursors that name the prey alone and with other proteins."""
+    raw = _raw_report(spark, tables_dir).withColumn("precursor", F.col("precursor_id"))
+    named = materialize_table(named_preys(clean_report(raw).filter("run IS NOT NULL"), ["run", "precursor"]).distinct(), "named_preys")
+    labels = design_ops.assign_baits(matrix_ops.matrix_runs(named), _design(spark, tables_dir))
+    return profile_ops.hit_peptide_evidence(_sets(spark, tables_dir), named, labels)
+
+
+def replicate_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two replicate runs of a bait, with the correlation of their intensities."""
+    means = matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True))
+    return profile_ops.replicate_correlation(means, _run_labels(spark, tables_dir, means))
+
+
 def bait_control_fold_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each detected bait-prey pair's intensity against the control background (log2 ratio)."""
     means = matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True))
@@ -388,6 +402,19 @@ def interaction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring_ops.interaction_scores(means, matrix_ops.prey_lengths(stats), labels)
 
 
+def scored_overlap_from_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the report to the ranked overlap table: the library scores the pairs itself.
+
+    The score table is written too, beside the intersections.
+    """
+    report = clean_report(spread(load_table(spark, tables_dir, "corrected_report")))
+    stats = materialize_table(matrix_ops.cell_stats(observations(report)), "cells")
+    means = matrix_ops.prey_run_means(stats)
+    labels = design_ops.assign_baits(matrix_ops.matrix_runs(means), load_table(spark, tables_dir, "family_design"))
+    scores = materialize_table(scoring_ops.family_scores(means, matrix_ops.prey_lengths(stats), labels), "scores")
+    return overlap_analysis.scores_to_overlap_table(scores, scratch_path(spark, "overlap"))
+
+
 def bait_prey_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the significant bait-prey graph."""
     return graph_ops.bait_prey_components(_sets(spark, tables_dir))

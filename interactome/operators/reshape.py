@@ -162,9 +162,20 @@ def observations(report: DataFrame, keep: Sequence[str] = (), keep_mismatched: b
     )
 
 
+def named_preys(report: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per report row and distinct prey it names, the ``keep`` columns and whether the row names it ``alone``.
+
+    Mismatched rows give nothing; null and empty members are no preys.
+    """
+    members = F.transform("_m_accessions", lambda m: strip_space(m))
+    preys = F.array_distinct(F.filter(members, lambda m: m.isNotNull() & (m != "")))
+    rows = member_counts(report).filter(_aligned(("accessions", "mol_weight"))).select(*keep, preys.alias("_preys"))
+    return rows.select(*keep, (F.size("_preys") == 1).alias("alone"), F.explode("_preys").alias("prey"))
+
+
 def _clean_report_sql() -> str:
     cols = ", ".join(f"{sql_missing_to_null(c)} AS {c}" for c in REPORT_COLUMNS)
-    return f"SELECT source_file, landed_at, {cols} FROM peptide_report"
+    return f"SELECT source_file, landed_at, {cols}, precursor_id AS stored_precursor FROM peptide_report"
 
 
 def _members_sql() -> str:
@@ -207,3 +218,9 @@ SELECT source_file, landed_at, run,
 FROM (SELECT *, unnest(acc_m) AS acc, unnest(mw_m) AS mw, unnest(generate_series(1, len(acc_m))) AS position,
              len(acc_m) AS n
       FROM ({_members_sql()}) WHERE len(acc_m) = len(mw_m))"""
+
+# Reference SQL for the preys that each row names.
+NAMED_PREYS_SQL = f"""
+SELECT run, stored_precursor, len(preys) = 1 AS alone, unnest(preys) AS prey FROM (
+    SELECT run, stored_precursor, list_distinct([{sql_strip_space('m')} for m in acc_m if {sql_strip_space('m')} <> '']) AS preys
+    FROM ({_members_sql()}) WHERE len(acc_m) = len(mw_m))"""

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from interactome.functions import PLACEHOLDER_BAIT
+from interactome.functions import PLACEHOLDER_BAIT, strip_space
 from interactome.sources.tables import materialize
 
 # Weights of reproducibility, abundance and specificity in the combined score
@@ -91,3 +91,41 @@ def interaction_scores(means: DataFrame, lengths: DataFrame, labels: DataFrame)
         + F.lit(SPECIFICITY_WEIGHT) * F.col("specificity")
     )
     return scored.withColumn("score", score)
+
+
+def family_scores(means: DataFrame, lengths: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score every detected (bait, prey) where baits can belong to families (a shared ``bait_sims`` label).
+
+    Differs from :func:`interaction_scores` so that scores can be held against published cut-offs: the
+    abundance is the plain mean, not scaled by the largest; one run gives no reproducibility; preys without a
+    positive length take no part.  The specificity leaves out other baits that share any label with
+    the bait.  Control baits count there but are not scored.  Returns bait, prey, the components and score.
+    """
+    usable = labels.filter(F.col("bait") != PLACEHOLDER_BAIT).select(
+        "run", strip_space("bait").alias("bait"), strip_space("bait_sims").alias("family"), "condition"
+    )
+    sized = means.join(lengths.filter("length > 0"), "prey").select("prey", "run", (F.col("quantity") / F.col("length")).alias("x"))
+    totals = sized.groupBy("run").agg(F.sum("x").alias("total"))
+    values = sized.join(totals, "run").join(usable, "run").select(
+        "bait", "prey", F.coalesce(F.try_divide("x", "total"), F.lit(0.0)).alias("x")
+    )
+    baits = usable.groupBy("bait").agg(
+        F.count("*").alias("n_runs"), F.coalesce(F.bool_or(F.col("condition") == "control"), F.lit(False)).alias("is_control")
+    )
+    sums = values.groupBy("bait", "prey").agg(F.sum("x").alias("s"), F.sum(F.when(F.col("x") > 0, F.col("x") * F.log("x"))).alias("sxl"))
+    pairs = materialize(sums.join(baits, "bait").withColumn("abundance", F.col("s") / F.col("n_runs")), "family_pairs")
+
+    families = usable.select("bait", "family").distinct()
+    related = families.join(families.toDF("other", "family"), "family").filter("bait <> other").select("bait", "other").distinct()
+    relatives = pairs.select(F.col("bait").alias("other"), "prey", "abundance").join(related, "other")
+    relatives = relatives.groupBy("bait", "prey").agg(F.sum("abundance").alias("relatives"))
+    everyone = pairs.groupBy("prey").agg(F.sum("abundance").alias("everyone"))
+    scored = pairs.filter(~F.col("is_control")).join(everyone, "prey").join(relatives, ["bait", "prey"], "left")
+    entropy = (F.log("s") - F.col("sxl") / F.col("s")) / F.log("n_runs")
+    even = F.when((F.col("s") > 0) & (F.col("n_runs") > 1), F.greatest(F.lit(0.0), F.least(F.lit(1.0), entropy))).otherwise(0.0)
+    others = F.greatest(F.col("everyone") - F.coalesce("relatives", F.lit(0.0)), F.col("abundance"))
+    parts = scored.select(
+        "bait", "prey", "abundance", even.alias("reproducibility"), F.coalesce(F.try_divide("abundance", others), F.lit(0.0)).alias("specificity")
+    )
+    score = F.expr(f"{REPRODUCIBILITY_WEIGHT}D * reproducibility + {ABUNDANCE_WEIGHT}D * abundance + {SPECIFICITY_WEIGHT}D * specificity")
+    return parts.withColumn("score", score)

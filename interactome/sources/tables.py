@@ -33,13 +33,8 @@ def spread(df: DataFrame) -> DataFrame:
     written as one row group is read by one task, which would then run all
     the per-row parsing alone; a round-robin shuffle hands it to every core.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (Spark Connect) leave the scan as planned.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def clean_report(report: DataFrame) -> DataFrame:

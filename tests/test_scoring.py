@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from interactome import jobs
-from interactome.operators.scoring import interaction_scores
+from interactome.operators.scoring import family_scores, interaction_scores
 
 MEANS = "prey string, run string, quantity double, n_obs long"
 LENGTHS = "prey string, length double"
@@ -71,3 +71,21 @@ def test_similar_baits_do_not_penalise_each_other(spark):
     }
     assert got[("A", "p")].specificity == pytest.approx(0.5)
     assert got[("B", "p")].specificity == pytest.approx(1 / 3)
+
+
+def test_family_scores_worked_by_hand(spark):
+    # Invented matrix of length-1 preys.  A and A2 share a label, C is a control; every run's total is 10.
+    labels = [("a1", "A ", "bait", "fam"), ("a2", "A", "bait", "fam"), ("x", "A2", "bait", "fam"), ("b", "B", "bait", "B"), ("c", "C", "control", "C"), ("u", "[INSERT BAIT]", None, "[INSERT BAIT]")]
+    means = [("p", "a1", 4.0, 1), ("p", "a2", 4.0, 1), ("p", "x", 8.0, 1), ("p", "b", 2.0, 1), ("p", "c", 4.0, 1), ("p", "u", 9.0, 1), ("zero", "b", 0.0, 1), ("no_length", "b", 5.0, 1)]
+    means += [("rest", run, 10.0 - q, 1) for _, run, q, _ in means[:5]]
+    lengths = [("p", 1.0), ("rest", 1.0), ("zero", 1.0), ("no_length", 0.0)]
+    rows = family_scores(
+        spark.createDataFrame(means, MEANS), spark.createDataFrame(lengths, LENGTHS), spark.createDataFrame(labels, LABELS + ", bait_sims string")
+    ).collect()
+    got = {(r.bait, r.prey): (r.reproducibility, r.abundance, r.specificity, r.score) for r in rows}
+    assert set(got) == {(b, p) for b in ("A", "A2", "B") for p in ("p", "rest")} | {("B", "zero")}
+    # A is seen beside B (0.2) and the control (0.4) only; A2's 0.8 is left out.
+    assert got["A", "p"] == pytest.approx((1.0, 0.4, 0.4, 0.30853 + 0.00596 * 0.4 + 0.68551 * 0.4))
+    assert got["A2", "p"] == pytest.approx((0.0, 0.8, 0.8 / 1.4, 0.00596 * 0.8 + 0.68551 * 0.8 / 1.4))
+    assert got["B", "p"] == pytest.approx((0.0, 0.2, 0.2 / 1.8, 0.00596 * 0.2 + 0.68551 * 0.2 / 1.8))
+    assert got["B", "zero"] == (0.0, 0.0, 0.0, 0.0)
