@@ -2,9 +2,12 @@
 
 A passage is a run of 50 words that starts a paragraph, or starts a sentence and ends inside its
 paragraph; so a repeated stretch is found even if its surroundings differ.  Equal passages form a
-class.  Those that start paragraphs also get MinHash bands; where bands of different documents
-collide, passages are compared exactly, and linked ones join their classes.  Every document
-but the first of a class should lose its passage.
+class.  Where MinHash bands of different documents collide, passages are compared exactly, and
+linked ones join their classes.  Every document but the first of a class should lose its passage.
+
+Two similar passages have a run of words in common, so only passages with a run that another
+document shares are stored at all.  Runs are sampled by content: of each ``SPAN`` in a row the one with the least
+number, which is the same one wherever those words stand.
 """
 
 from __future__ import annotations
@@ -19,21 +22,23 @@ from pyspark.sql import functions as F
 
 from interactome.llm.blocks import open_blocks, split_groups, texts_of
 from interactome.llm.components import connected_components
-from interactome.llm.words import lists, mix, shingle_numbers, slices, text_bytes, word_numbers, word_spans
+from interactome.llm.words import distinct_sets, lists, mix, shingle_numbers, slices, text_bytes, word_numbers, word_spans
 from interactome.sources.tables import materialize
 
 WORDS = 50
 SHINGLE = 5
 #: MinHash values in a band.
 ROWS = 3
-_PASSAGES = "id long, start int, end int, passage long, bands array<long>"
-
+#: Words in a run, and runs of which one is sampled.  At 80% similarity, two passages differ in one place at most
+#: and share 20 words in a row; these need 19.
+RUN = 8
+SPAN = 12
+_PASSAGES = "id long, start int, end int, core_start int, core_end int, passage long, bands array<long>"
+_STRETCHES = "id long, passages array<struct<start: int, end: int, first_id: long>>"
 
-def bands_for(percent: int, recall: float = 0.94) -> int:
-    """The fewest bands that let a pair of the given similarity collide with probability ``recall``.
 
-    A repeated stretch often opens several paragraphs, and one collision finds it.
-    """
+def bands_for(percent: int, recall: float = 0.99) -> int:
+    """The fewest bands that let a pair of the given similarity collide with probability ``recall``."""
     return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** ROWS))
 
 
@@ -46,8 +51,28 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
+def _sampled(words: np.ndarray) -> np.ndarray:
+    """The least run of each ``SPAN`` in a row."""
+    return _least(shingle_numbers(words, np.array([0, len(words)]), RUN)[0], SPAN)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's sampled runs."""
+    for piece in slices(batches, "text"):
+        words, counts = word_numbers(piece["text"])
+        if len(words) < WORDS:
+            continue
+        runs = _sampled(words)
+        inside = np.arange(len(runs)) + RUN + SPAN - 1 <= np.repeat(counts[1:], np.diff(counts))[: len(runs)]
+        new = inside.copy()
+        new[1:] &= (runs[1:] != runs[:-1]) | ~inside[:-1]
+        bounds = np.concatenate([[0], np.cumsum(new)])[np.minimum(counts, len(runs))]
+        yield pa.RecordBatch.from_arrays([piece["id"], lists(*distinct_sets(runs[new], bounds))], ["id", "runs"])
+
+
 def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     width = WORDS - SHINGLE + 1
+    samples = WORDS - RUN - SPAN + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
@@ -65,17 +90,19 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             paragraph = np.append(np.flatnonzero(opens), len(starts))
             line_end = np.repeat(paragraph[1:], np.diff(paragraph))
             at = np.arange(len(starts)) + WORDS
-            chosen = np.flatnonzero((opens & (at <= text_end)) | (after_stop & (at <= line_end)))
+            common = np.concatenate([[0], np.cumsum(np.isin(_sampled(words), piece["runs"].flatten().to_numpy().view(np.uint64)))])
+            shared = np.zeros(len(starts), bool)
+            shared[: len(common) - samples] = common[samples:] > common[:-samples]
+            chosen = np.flatnonzero(shared & ((opens & (at <= text_end)) | (after_stop & (at <= line_end))))
             if not len(chosen):
                 continue
             shingles, _ = shingle_numbers(words, np.array([0, len(words)]), SHINGLE)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-            banded = opens[chosen]
-            keys = np.empty((int(banded.sum()), bands), np.uint64)
+            keys = np.empty((len(chosen), bands), np.uint64)
             for band in range(bands):
                 key = np.full(len(keys), band, np.uint64)
                 for row in range(ROWS):
-                    key = mix(key * np.uint64(31) + _least(mix(shingles + np.uint64(band * ROWS + row + 1)), width)[chosen[banded]])
+                    key = mix(key * np.uint64(31) + _least(mix(shingles + np.uint64(band * ROWS + row + 1)), width)[chosen])
                 keys[:, band] = key
             points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
             text = np.searchsorted(counts, chosen, side="right") - 1
@@ -85,26 +112,70 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     piece["id"].take(pa.array(text)),
                     pa.array((points[starts[chosen]] - base).astype(np.int32)),
                     pa.array((points[ends[chosen + WORDS - 1]] - base).astype(np.int32)),
+                    pa.array((points[starts[chosen + SHINGLE]] - base).astype(np.int32)),
+                    pa.array((points[ends[chosen + WORDS - 1 - SHINGLE]] - base).astype(np.int32)),
                     pa.array((sums[chosen + width] - sums[chosen]).view(np.int64)),
-                    lists(keys.ravel(), np.concatenate([[0], np.cumsum(banded)]) * bands),
+                    lists(keys.ravel(), np.arange(len(chosen) + 1) * bands),
                 ],
-                ["id", "start", "end", "passage", "bands"],
+                ["id", "start", "end", "core_start", "core_end", "passage", "bands"],
             )
 
     return run
 
 
+def _merged(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The unions of overlapping ranges in each group, in order; groups are numbered from 0."""
+    order = np.lexsort((start, group))
+    group, start = group[order], start[order]
+    reach = np.maximum.accumulate((group << 32) + end[order])
+    new = np.ones(len(group), bool)
+    new[1:] = (group[1:] << 32) + start[1:] >= reach[:-1]
+    heads = np.flatnonzero(new)
+    return group[heads], start[heads], reach[np.append(heads[1:], len(group)) - 1] & 0xFFFFFFFF if len(heads) else start[heads]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each document's overlapping passages that repeat the same first document.
+
+    A passage that is only similar to others can begin or end with a few words of its own.  If an equal
+    passage covers the rest, it is cut to what is equal.
+    """
+    for batch in batches:
+        found = batch["found"].flatten()
+        start, end, core_start, core_end, first = (found.field(k).to_numpy().astype(np.int64) for k in range(5))
+        equal = found.field(5).to_numpy(zero_copy_only=False)
+        text = np.repeat(np.arange(len(batch)), batch["found"].value_lengths().to_numpy())
+        owner, low, high = _merged(text[equal], start[equal], end[equal])
+        if len(owner):
+            at = np.maximum(np.searchsorted((owner << 32) + low, (text << 32) + core_start, side="right") - 1, 0)
+            cut = ~equal & (owner[at] == text) & (low[at] <= core_start) & (core_end <= high[at])
+            start, end = np.where(cut, np.maximum(start, low[at]), start), np.where(cut, np.minimum(end, high[at]), end)
+        pairs, group = np.unique(np.stack([text, first]), axis=1, return_inverse=True)
+        group, start, end = _merged(group.ravel(), start, end)
+        text, first = pairs[:, group]
+        order = np.lexsort((first, end, start, text))
+        fields = [pa.array(start[order].astype(np.int32)), pa.array(end[order].astype(np.int32)), pa.array(first[order])]
+        bounds = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32))
+        passages = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["start", "end", "first_id"]))
+        yield pa.RecordBatch.from_arrays([batch["id"], passages], ["id", "passages"])
+
+
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
     """Documents that share a passage with another one, and where.
 
     Passages are linked when their sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
     Returns, for documents with such passages only: the id, n_passages, n_removed and passages, an array of
     (start, end, first_id): characters in the text and the least id of all documents with a passage of the
-    class.  Where that is the document itself the passage stays; elsewhere it is a removal.  Passages
-    can overlap.  Null, empty and short texts have none, and rows without an id are left out.
+    class.  Where that is the document itself the passage stays; elsewhere it is a removal.  Overlapping
+    passages with the same first_id are joined to one; others can overlap.  Null, empty and short texts have none, and rows without an id are left out.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id IS NOT NULL")
-    passages = materialize(texts.mapInArrow(_passages(bands_for(percent)), _PASSAGES), "passages")
+    runs = materialize(texts.mapInArrow(_runs, "id long, runs array<long>"), "runs").select("id", F.explode("runs").alias("run"))
+    common = runs.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    held = runs.join(materialize(common.select("run"), "common"), "run").groupBy("id").agg(F.collect_list("run").alias("runs"))
+    held = materialize(held, "held")
+    passages = texts_of(texts, held).join(held, "id").mapInArrow(_passages(bands_for(percent)), _PASSAGES)
+    passages = materialize(passages, "passages")
     banded = passages.where(F.size("bands") > 0).groupBy("passage")
     banded = materialize(banded.agg(F.min(F.struct("id", "start", "end")).alias("at"), F.first("bands").alias("bands")), "banded")
 
@@ -126,8 +197,10 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     known = known.where("first <> last OR component IS NOT NULL").withColumn("class", F.coalesce("component", "passage"))
     known = materialize(known.select("passage", "class", "first", "last"), "repeats")
     across = known.groupBy("class").agg(F.min("first").alias("first_id"), F.max("last").alias("last_id")).where("first_id <> last_id")
-    repeats = passages.select("id", "start", "end", "passage").join(known.join(across, "class").select("passage", "first_id"), "passage")
-    found = repeats.groupBy("id").agg(F.array_sort(F.collect_set(F.struct("start", "end", "first_id"))).alias("passages"))
+    known = known.join(across, "class").select("passage", "first_id", F.expr("first <> last").alias("equal"))
+    place = F.struct("start", "end", "core_start", "core_end", "first_id", "equal")
+    repeats = passages.drop("bands").join(known, "passage").groupBy("id").agg(F.collect_list(place).alias("found"))
+    found = repeats.mapInArrow(_stretches, _STRETCHES)
     removed = F.filter("passages", lambda p: p["first_id"] != F.col("id"))
     return found.select(
         F.col("id").alias(id_column), F.size("passages").cast("long").alias("n_passages"), F.size(removed).cast("long").alias("n_removed"), "passages"

@@ -139,3 +139,15 @@ def test_repeated_passages(spark):
     assert set(got) == {0, 1, 2, 3}
     assert got[0].n_removed == 0 and all(got[i].n_removed > 0 for i in (1, 2, 3))
     assert all(content[i][1][p.start : p.end] in content[0][1] for i in got for p in got[i].passages)
+
+
+def test_edited_passages_inside_paragraphs(spark):
+    content = []
+    for i in range(20):
+        words = prose(500 + i, 54).replace("\n", " ").split()
+        edited = [*words[:29], "changed", *words[30:]]
+        for k, copy in enumerate((words, edited)):
+            text = f"{prose(600 + 2 * i + k, 20)} end. {' '.join(copy)} {prose(700 + 2 * i + k, 20)}"
+            content.append((2 * i + k, text, None, None, None, "", "", 0))
+    got = {r.doc_id: r.n_removed for r in repeated_passages(documents(spark, content)).collect()}
+    assert set(got) == set(range(40)) and all((n > 0) == (i % 2 == 1) for i, n in got.items())
