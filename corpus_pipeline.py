@@ -27,8 +27,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def join_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that of the least id, of each group linked by a similarity of 90% or more."""
-    found = materialize(ngram_components(docs), "components")
+    """Keep one document, that of the least id, of each group linked by a similarity of 80% or more in five-word shingles."""
+    found = materialize(ngram_components(docs, percent=80, size=5), "components")
     dropped = found.where("component_id <> doc_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

@@ -66,3 +66,9 @@ def test_pipeline(spark, scratch, content):
     kept = {r.doc_id for r in mixed.select("doc_id").distinct().collect()}
     assert mixed.columns == documents(spark, []).columns
     assert not kept & {4, 31, 32, 36, 37, 38, 42} and bool(kept) == (content is None)
+
+
+def test_pipeline_drops_copies_with_added_text(spark, scratch):
+    text = prose(21, 100)
+    docs = documents(spark, [(i, t, "en", None, None, "", "", 0) for i, t in enumerate((text, f"{text} {prose(22, 15)}", prose(23, 100)))])
+    assert {r.doc_id for r in corpus_pipeline.join_similar(spark, docs, scratch).collect()} == {0, 2}
