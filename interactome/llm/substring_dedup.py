@@ -1,11 +1,12 @@
-"""Passages that repeat across documents, found by MinHash banding.
+"""Passages that repeat across documents, found by shared runs of words and MinHash bands.
 
-A passage is a run of 50 words that starts a paragraph, or starts a sentence and ends inside its
-paragraph; so a repeated stretch is found even if its surroundings differ.  Equal passages form a
-class.  Where MinHash bands of different documents collide, passages are compared exactly, and
-linked ones join their classes.  Every document but the first of a class should lose its passage.
+A passage is a run of 50 words.  Equal passages form a class, wherever they start, so every repeated
+stretch of 50 words or more is found in full, also in mid-sentence and over line breaks.  Passages that start a line or
+a sentence also get MinHash bands; where bands of different documents collide, passages are
+compared exactly, and linked ones join their classes.  Every document but the first of a class
+should lose its passage.
 
-Two similar passages have a run of words in common, so only passages with a run that another
+Two equal or similar passages have a run of words in common, so only passages with runs that another
 document shares are stored at all.  Runs are sampled by content: of each ``SPAN`` in a row the one with the least
 number, which is the same one wherever those words stand.
 """
@@ -87,22 +88,23 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             opens[heads] = True
             after_stop = np.concatenate([[False], np.isin(raw[ends[:-1] - 1], (33, 46, 63))])
             text_end = np.repeat(counts[1:], np.diff(counts))
-            paragraph = np.append(np.flatnonzero(opens), len(starts))
-            line_end = np.repeat(paragraph[1:], np.diff(paragraph))
-            at = np.arange(len(starts)) + WORDS
+            fits = np.arange(len(starts)) + WORDS <= text_end
             common = np.concatenate([[0], np.cumsum(np.isin(_sampled(words), piece["runs"].flatten().to_numpy().view(np.uint64)))])
-            shared = np.zeros(len(starts), bool)
-            shared[: len(common) - samples] = common[samples:] > common[:-samples]
-            chosen = np.flatnonzero(shared & ((opens & (at <= text_end)) | (after_stop & (at <= line_end))))
+            shared = np.zeros(len(starts), np.int64)
+            shared[: len(common) - samples] = common[samples:] - common[:-samples]
+            # All runs of a repeated passage are shared, and at least one of a similar passage.
+            similar = fits & (shared > 0) & (opens | after_stop)
+            chosen = np.flatnonzero(similar | (fits & (shared == samples)))
+            banded = similar[chosen]
             if not len(chosen):
                 continue
             shingles, _ = shingle_numbers(words, np.array([0, len(words)]), SHINGLE)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-            keys = np.empty((len(chosen), bands), np.uint64)
+            keys = np.empty((int(banded.sum()), bands), np.uint64)
             for band in range(bands):
                 key = np.full(len(keys), band, np.uint64)
                 for row in range(ROWS):
-                    key = mix(key * np.uint64(31) + _least(mix(shingles + np.uint64(band * ROWS + row + 1)), width)[chosen])
+                    key = mix(key * np.uint64(31) + _least(mix(shingles + np.uint64(band * ROWS + row + 1)), width)[chosen[banded]])
                 keys[:, band] = key
             points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
             text = np.searchsorted(counts, chosen, side="right") - 1
@@ -115,7 +117,7 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     pa.array((points[starts[chosen + SHINGLE]] - base).astype(np.int32)),
                     pa.array((points[ends[chosen + WORDS - 1 - SHINGLE]] - base).astype(np.int32)),
                     pa.array((sums[chosen + width] - sums[chosen]).view(np.int64)),
-                    lists(keys.ravel(), np.arange(len(chosen) + 1) * bands),
+                    lists(keys.ravel(), np.concatenate([[0], np.cumsum(banded)]) * bands),
                 ],
                 ["id", "start", "end", "core_start", "core_end", "passage", "bands"],
             )

@@ -151,3 +151,15 @@ def test_edited_passages_inside_paragraphs(spark):
             content.append((2 * i + k, text, None, None, None, "", "", 0))
     got = {r.doc_id: r.n_removed for r in repeated_passages(documents(spark, content)).collect()}
     assert set(got) == set(range(40)) and all((n > 0) == (i % 2 == 1) for i, n in got.items())
+
+
+def test_passages_that_start_in_mid_sentence_and_cross_lines(spark):
+    content = []
+    for i in range(20):
+        words = re.sub("[.\n]", " ", prose(800 + i, 52)).split()
+        for k, copy in enumerate((" ".join(words), "\n".join(" ".join(words[j : j + 7]) for j in range(0, 52, 7)))):
+            text = f"{prose(900 + 2 * i + k, 20)} left{k} {copy} right{k} {prose(950 + 2 * i + k, 20)}"
+            content.append((2 * i + k, text, None, None, None, "", "", 0))
+    got = {r.doc_id: r.passages for r in repeated_passages(documents(spark, content)).collect()}
+    for i, text, *_ in content:
+        assert [(len(text[p.start : p.end].split()), p.first_id) for p in got[i]] == [(52, i - i % 2)]
