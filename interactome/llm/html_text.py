@@ -8,6 +8,7 @@ the second pass they take the label of the nearest decided blocks around them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
@@ -119,14 +120,32 @@ def _judged(block: Block) -> bool | None:
     return bool(block.article) or sum(w.strip(".,;:!?") in _STOPS for w in words) >= PROSE * len(words)
 
 
+def _nearest(found: list[Block], labels: list[bool | None]) -> list[bool]:
+    """Give each open block the label of its nearest decided neighbour, or of the next one if it is a heading."""
+    decided = [i for i, label in enumerate(labels) if label is not None]
+    result = []
+    for i, label in enumerate(labels):
+        if label is None:
+            k = bisect_left(decided, i)
+            before, after = decided[max(k - 1, 0) : k], decided[k : k + 1]
+            near = after if found[i].heading and after else before + after
+            least = min((abs(j - i) for j in near), default=0)
+            label = not near or any(labels[j] for j in near if abs(j - i) == least)
+        result.append(bool(label))
+    return result
+
+
 def main_text(html: str | None) -> str:
     """The blocks of main text, joined by empty lines.
 
     An open block becomes main text if the nearest decided blocks before and after it, in the same article
     element or outside all, are; a heading goes with what follows.  Where there is none on a side, being in an article element counts instead.
+    On a page without article elements, an open block goes with the nearest decided one; if all are open, all are main text.
     """
     found = blocks(html or "")
     labels = [_judged(b) for b in found]
+    if not any(b.article for b in found):
+        labels = _nearest(found, labels)
     sides = []
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
         side, last, place = [False] * len(found), False, -1

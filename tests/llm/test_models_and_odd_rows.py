@@ -40,6 +40,12 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("<p") == ""
 
 
+def test_page_text_without_article_elements():
+    prose_block = ("the cat of the house and the dog " * 4).strip()
+    assert html_text.main_text(f"<body><nav>menu</nav><p>First.</p><p>{prose_block}</p><p>Last.</p></body>") == f"First.\n\n{prose_block}\n\nLast."
+    assert html_text.main_text("<body><nav>menu</nav><p>One.</p><p>Two.</p></body>") == "One.\n\nTwo."
+
+
 @pytest.mark.parametrize("content", [None, []], ids=["odd", "empty"])
 def test_every_operator_takes_odd_and_empty_tables(spark, content):
     docs = documents(spark, content)
