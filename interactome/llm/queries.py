@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from interactome.llm import html_text, language_id, language_model, mixing, pii, quality_rules, url_filter
+from interactome.llm import html_text, language_id, language_model, mixing, packing, pii, quality_rules, url_filter
 from interactome.llm.annotate import rows
 from interactome.llm.decontamination import find_passages
 from interactome.llm.ngram_join import ngram_components
+from interactome.llm.periodic_runs import find_runs
+from interactome.llm.source_audit import compare_sources
 from interactome.llm.substring_dedup import repeated_passages
 from interactome.sources.tables import load_table, materialize
 
@@ -107,3 +109,33 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with passages of fifty words that other documents repeat."""
     return repeated_passages(load_table(spark, tables_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language and its most typical terms."""
+    return compare_sources(load_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    packed = packing.pack_documents(load_table(spark, tables_dir, "documents"))
+    piece = [F.col(f"piece.{c}").cast("long").alias(c) for c in ("start", "length", "ids_crc32", "doc_tokens")]
+    return packed.select("row.doc_id", *piece, "sequence_id", "offset")
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """Per document, its runs of repeated words, the most repetitive one, and hashes of all runs and of the text without them.
+
+    The most repetitive run has the greatest ratio of length to period, compared exactly; the first of equal ones counts.
+    """
+    found = find_runs(documents, keep=["doc_id"])
+    runs = F.col("found.runs")
+    best = F.reduce(
+        F.slice(runs, 2, F.greatest(F.size(runs) - 1, F.lit(0))),
+        F.get(runs, F.lit(0)),
+        lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a),
+    )
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    named = found.select("row.doc_id", F.size(runs).cast("long").alias("n_runs"), best.alias("best"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), "found.collapsed_sha256")
+    milli = F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli")
+    return named.select("doc_id", "n_runs", "best.start", "best.length", "best.period", milli, "runs_sha256", "collapsed_sha256")
