@@ -15,6 +15,7 @@ from interactome.functions import parse_number
 from interactome.operators import design as design_ops
 from interactome.operators import graph as graph_ops
 from interactome.operators import matrix as matrix_ops
+from interactome.operators import normalisation as normal_ops
 from interactome.operators import overlap as overlap_ops
 from interactome.operators import profiles as profile_ops
 from interactome.operators import quality as quality_ops
@@ -22,6 +23,8 @@ from interactome.operators import scoring as scoring_ops
 from interactome.operators import sketches as sketch_ops
 from interactome.operators.reshape import named_preys, observations, split_mismatches as _split_mismatches
 from interactome.operators.reshape import split_protein_groups as _split_protein_groups
+from interactome.operators.shared_peptides import infer_proteins
+from interactome.operators.significance import control_fdr
 from interactome.plans import conversion
 from interactome.plans import overlap_analysis
 from interactome.sources.tables import clean_report, load_table, scratch_path, spread
@@ -219,6 +222,27 @@ def quarantine_mismatched_groups(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def apportion_shared_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversion with each peptide's intensity divided among the proteins it may come from."""
+    return conversion.apportioned_matrix_file(load_table(spark, tables_dir, "corrected_report"), scratch_path(spark, "matrix"))
+
+
+def quantile_normalised_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversion with all runs brought to one distribution of intensities."""
+    return conversion.normalised_matrix_file(load_table(spark, tables_dir, "corrected_report"), scratch_path(spark, "matrix"))
+
+
+def build_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The protein-by-run matrix as a wide table, one column per run, without the rows of malformed groups."""
+    return matrix_ops.wide_matrix(_stats(spark, tables_dir, materialize=True))
+
+
+def protein_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short list of proteins that explains every detected peptide."""
+    raw = _raw_report(spark, tables_dir)
+    return infer_proteins(clean_report(raw.withColumn("precursor", F.col("precursor_id"))))
+
+
 # Overlap analysis ---------------------------------------------------------------
 
 
@@ -332,6 +356,11 @@ def reexported_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_ops.reexported_runs(_report(spark, tables_dir))
 
 
+def reexport_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prey's intensity in a run's first and latest export."""
+    return quality_ops.reexport_changes(_report(spark, tables_dir))
+
+
 def unparsable_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity texts that do not read as numbers, with their row counts."""
     raw = load_table(spark, tables_dir, "peptide_report")
@@ -394,6 +423,30 @@ def bait_control_fold_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_ops.bait_control_fold_change(means, _run_labels(spark, tables_dir, means))
 
 
+def bait_control_fdr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs that stand out from the control runs, with the false-discovery rate of accepting them."""
+    means = matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True))
+    return control_fdr(means, _run_labels(spark, tables_dir, means))
+
+
+def local_control_background(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bait run's intensities without those of the control run registered last before it."""
+    means = matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True))
+    return profile_ops.local_control_background(means, design_ops.latest_registration(_design(spark, tables_dir)))
+
+
+def impute_absent_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dense matrix on a log2 scale, with low random values where nothing was measured."""
+    stats = _stats(spark, tables_dir, materialize=True)
+    means = matrix_ops.prey_run_means(stats)
+    return normal_ops.impute_absent(matrix_ops.prey_run_matrix(means, matrix_ops.prey_lengths(stats), matrix_ops.sorted_runs(means)), means)
+
+
+def prey_saturation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the number of preys found grows with the number of runs."""
+    return normal_ops.saturation_curve(matrix_ops.prey_run_means(_stats(spark, tables_dir, materialize=True)))
+
+
 def interaction_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducibility, abundance, specificity and combined score per bait-prey pair."""
     stats = _stats(spark, tables_dir, materialize=True)

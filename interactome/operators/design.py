@@ -28,6 +28,7 @@ def latest_registration(design: DataFrame) -> DataFrame:
         F.col("_l.bait").alias("bait"),
         F.coalesce(F.col("_l.bait_sims"), F.col("_l.bait")).alias("bait_sims"),
         F.col("_l.condition").alias("condition"),
+        F.col("_l.registered_at").alias("registered_at"),
     )
 
 

@@ -50,6 +50,14 @@ def cell_stats(obs: DataFrame) -> DataFrame:
     )
 
 
+def with_cells(stats: DataFrame, cells: DataFrame) -> DataFrame:
+    """The grouped cells with the preys' lengths as before, but with ``cells`` (prey, run, quantity) as the matrix's values."""
+    nothing = F.lit(None).cast("double")
+    values = cells.select("prey", "run", F.col("quantity").alias("q_sum"), F.lit(1).cast("long").alias("n_obs"), nothing.alias("len_sum"), F.lit(0).cast("long").alias("len_n"))
+    lengths = stats.select("prey", F.lit(None).cast("string").alias("run"), nothing.alias("q_sum"), F.lit(1).cast("long").alias("n_obs"), "len_sum", "len_n")
+    return values.unionByName(lengths)
+
+
 def prey_run_means(stats: DataFrame) -> DataFrame:
     """Mean quantity per observed (prey, run): the matrix's measured cells."""
     return drop_null_keys(stats, ["run"]).select(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from interactome.functions import clean_run_name, is_number, strip_space
-from interactome.operators.reshape import member_counts, split_aligned
+from interactome.operators.reshape import member_counts, observations, split_aligned
 
 
 def run_summary(report: DataFrame) -> DataFrame:
@@ -52,6 +52,26 @@ def reexported_runs(report: DataFrame) -> DataFrame:
     )
 
 
+def reexport_changes(report: DataFrame) -> DataFrame:
+    """What later exports of a run changed: prey, run, first_quantity, latest_quantity, ratio.
+
+    Compares the mean quantities of a run's first and latest export (by landing time, then by name from the same end);
+    exports between them don't count.  A prey gained or lost has a null on one side.
+    """
+    files = report.where("run IS NOT NULL").groupBy("run").agg(
+        F.min(F.struct("landed_at", "source_file")).alias("_first"), F.max(F.struct("landed_at", "source_file")).alias("_latest"), F.min("source_file").alias("_a"), F.max("source_file").alias("_b")
+    )
+    ends = files.where("_a <> _b").select("run", F.col("_first.source_file").alias("_first"), F.col("_latest.source_file").alias("_latest"))
+    rows = observations(report).where("prey IS NOT NULL").join(ends, "run")
+
+    def mean_of(end: str) -> Column:
+        return F.avg(F.when(F.col("source_file") == F.col(end), F.col("quantity")))
+
+    cells = rows.where("source_file IN (_first, _latest)").groupBy("prey", "run").agg(mean_of("_first").alias("first_quantity"), mean_of("_latest").alias("latest_quantity"))
+    ratio = F.when(F.col("first_quantity") != 0, F.col("latest_quantity") / F.col("first_quantity"))
+    return cells.select("prey", "run", "first_quantity", "latest_quantity", ratio.alias("ratio"))
+
+
 def unparsable_values(report: DataFrame, column: str) -> DataFrame:
     """Distinct non-null raw texts of ``column`` that are not numbers, with row counts."""
     c = F.col(column)
@@ -161,6 +181,15 @@ SELECT clean_run AS run, count(DISTINCT source_file) AS n_files, min(landed_at)
        max(landed_at) AS last_landed, arg_max(source_file, (landed_at, source_file)) AS latest_file
 FROM ({_clean_runs()}) WHERE clean_run IS NOT NULL GROUP BY clean_run HAVING count(DISTINCT source_file) > 1"""
 
+REEXPORT_CHANGES_SQL = f"""
+WITH obs AS ({_obs()}),
+ends AS (SELECT clean_run AS run, arg_min(source_file, (landed_at, source_file)) AS first, arg_max(source_file, (landed_at, source_file)) AS latest
+         FROM ({_clean_runs()}) WHERE clean_run IS NOT NULL GROUP BY clean_run HAVING count(DISTINCT source_file) > 1),
+a AS (SELECT prey, run, avg(quantity) AS q FROM obs JOIN ends USING (run) WHERE source_file = first AND prey IS NOT NULL GROUP BY prey, run),
+b AS (SELECT prey, run, avg(quantity) AS q FROM obs JOIN ends USING (run) WHERE source_file = latest AND prey IS NOT NULL GROUP BY prey, run)
+SELECT prey, run, a.q AS first_quantity, b.q AS latest_quantity, CASE WHEN a.q <> 0 THEN b.q / a.q END AS ratio
+FROM a FULL JOIN b USING (prey, run)"""
+
 UNPARSABLE_QUANTITIES_SQL = f"""
 SELECT quantity AS value, count(*) AS n_rows FROM peptide_report
 WHERE quantity IS NOT NULL AND {_num('quantity')} IS NULL GROUP BY quantity"""

@@ -162,15 +162,19 @@ def observations(report: DataFrame, keep: Sequence[str] = (), keep_mismatched: b
     )
 
 
-def named_preys(report: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per report row and distinct prey it names, the ``keep`` columns and whether the row names it ``alone``.
+def named_groups(report: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per report row, the ``keep`` columns and ``preys``, the distinct preys it names, sorted.
 
     Mismatched rows give nothing; null and empty members are no preys.
     """
     members = F.transform("_m_accessions", lambda m: strip_space(m))
-    preys = F.array_distinct(F.filter(members, lambda m: m.isNotNull() & (m != "")))
-    rows = member_counts(report).filter(_aligned(("accessions", "mol_weight"))).select(*keep, preys.alias("_preys"))
-    return rows.select(*keep, (F.size("_preys") == 1).alias("alone"), F.explode("_preys").alias("prey"))
+    preys = F.array_sort(F.array_distinct(F.filter(members, lambda m: m.isNotNull() & (m != ""))))
+    return member_counts(report).filter(_aligned(("accessions", "mol_weight"))).select(*keep, preys.alias("preys"))
+
+
+def named_preys(report: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per report row and distinct prey it names, the ``keep`` columns and whether the row names it ``alone``."""
+    return named_groups(report, keep).select(*keep, (F.size("preys") == 1).alias("alone"), F.explode("preys").alias("prey"))
 
 
 def _clean_report_sql() -> str:

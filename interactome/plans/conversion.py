@@ -24,8 +24,11 @@ from interactome.operators.matrix import (
     prey_run_means,
     sorted_runs,
     wide_matrix,
+    with_cells,
 )
+from interactome.operators.normalisation import quantile_normalise
 from interactome.operators.reshape import observations, split_mismatches
+from interactome.operators.shared_peptides import apportion_intensity
 from interactome.sources.tsv import read_report_files
 from interactome.sources.sinks import write_lines, write_table
 from interactome.sources.tables import clean_report
@@ -99,6 +102,44 @@ def matrix_lines(parts: MatrixParts, design: DataFrame | None = None) -> DataFra
     return materialize_table(header.unionByName(body), "lines")
 
 
+def sound_parts(report: DataFrame) -> MatrixParts:
+    """The parts of a cleaned report; fails if a protein group is mismatched."""
+    parts = matrix_parts(report)
+    if parts.n_mismatched:
+        check_groups(report)
+    return parts
+
+
+def write_cells(parts: MatrixParts, cells: DataFrame, target: str) -> None:
+    """Write the matrix file with ``cells`` (prey, run, quantity) in place of the mean quantities."""
+    stats = with_cells(parts.stats, cells)
+    write_lines(matrix_lines(MatrixParts(stats, prey_run_means(stats), parts.lengths, 0)), target)
+
+
+def apportioned_matrix_file(report: DataFrame, target: str) -> DataFrame:
+    """The conversion with each row's quantity divided among its preys; returns the cells.
+
+    See :func:`interactome.operators.shared_peptides.apportion_intensity`.  Fails on malformed groups before anything is written.
+    """
+    clean = prepare_report(report)
+    parts = sound_parts(clean)
+    cells = materialize_table(apportion_intensity(clean), "apportioned")
+    write_cells(parts, cells, target)
+    return cells
+
+
+def normalised_matrix_file(report: DataFrame, target: str) -> DataFrame:
+    """The conversion with all runs brought to one distribution; returns the normalised values.
+
+    See :func:`interactome.operators.normalisation.quantile_normalise`.  Cells without a value above 0 are 0.0 in the file.
+    """
+    parts = sound_parts(prepare_report(report))
+    values = materialize_table(quantile_normalise(parts.means), "normalised")
+    cells = parts.means.select("prey", "run").join(values, ["prey", "run"], "left")
+    write_cells(parts, cells.select("prey", "run", F.coalesce("normalised", F.lit(0.0)).alias("quantity")), target)
+    return values
+
+
 def build_matrix(report: DataFrame, remove: str | None = None) -> DataFrame:
     """Report to the wide matrix DataFrame (Prey, #, Length, BaitSims, runs...), sorted by prey.
 
@@ -106,9 +147,7 @@ def build_matrix(report: DataFrame, remove: str | None = None) -> DataFrame:
     run names that would clash as column names.
     """
     clean = prepare_report(report, remove)
-    parts = matrix_parts(clean)
-    if parts.n_mismatched:
-        check_groups(clean)
+    parts = sound_parts(clean)
     return wide_matrix(parts.stats)
 
 
@@ -128,9 +167,7 @@ def report_to_matrix_file(
     :func:`interactome.sources.sinks.write_lines`).  Returns the written lines.
     """
     clean = prepare_report(report, remove)
-    parts = matrix_parts(clean)
-    if parts.n_mismatched:
-        check_groups(clean)
+    parts = sound_parts(clean)
     lines = matrix_lines(parts, design)
     write_lines(lines, target, single_file=single_file)
     return lines
