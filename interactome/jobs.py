@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from interactome.functions import parse_number
+from interactome.operators import complexes
 from interactome.operators import design as design_ops
 from interactome.operators import graph as graph_ops
 from interactome.operators import matrix as matrix_ops
@@ -473,6 +474,16 @@ def bait_prey_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph_ops.bait_prey_components(_sets(spark, tables_dir))
 
 
+def dense_prey_complexes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of preys that the same baits keep pulling out together."""
+    return complexes.dense_prey_complexes(_sets(spark, tables_dir))
+
+
+def shared_prey_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every group of baits with several common preys, whoever else found them."""
+    return complexes.shared_prey_combinations(_sets(spark, tables_dir))
+
+
 # Estimates for very large screens ----------------------------------------------------
 
 

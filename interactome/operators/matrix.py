@@ -107,14 +107,14 @@ def _placed(rows: DataFrame, runs: list[str]) -> DataFrame:
     return rows.join(places, "run", "left")
 
 
-def _aligned(n_runs: int) -> Column:
-    """``cells``, sorted (place, quantity) pairs, as one quantity per run with 0.0 in the gaps.
+def _aligned(n_runs: int, fill: float = 0.0) -> Column:
+    """``cells``, sorted (place, quantity) pairs, as one quantity per run with ``fill`` in the gaps.
 
     Each cell brings the zeros before it, so a line takes one pass however many runs there are.
     """
 
     def zeros(n: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), n.cast("int"))
+        return F.array_repeat(F.lit(float(fill)), n.cast("int"))
 
     def before(i: Column) -> Column:
         return F.coalesce(F.get("cells", i - 1)["place"], F.lit(-1))
@@ -166,16 +166,14 @@ def check_run_columns(runs: list[str]) -> None:
 def pivot_runs(cells: DataFrame, runs: list[str], fill: float = 0.0) -> DataFrame:
     """Long cells (prey, run, quantity) to one row per prey and one column per run.
 
-    One grouping by prey builds a run-to-quantity map that is then read in
-    the given run order, so there is no pivot discovery and no second
-    aggregation; absent cells get ``fill``.
+    One grouping by prey lines its cells up with ``runs``, so there is no pivot
+    discovery and each column is read by its place; absent cells get ``fill``.
     """
     check_run_columns(runs)
-    grouped = cells.groupBy("prey").agg(
-        F.map_from_entries(F.collect_list(F.struct("run", "quantity"))).alias("cells")
-    )
-    values = [F.coalesce(F.try_element_at("cells", F.lit(r)), F.lit(fill)).alias(r) for r in runs]
-    return grouped.select(F.col("prey").alias("Prey"), *values)
+    placed = _placed(cells, runs).filter("place IS NOT NULL")
+    grouped = placed.groupBy("prey").agg(F.sort_array(F.collect_list(F.struct("place", "quantity"))).alias("cells"))
+    values = [F.get("values", F.lit(i)).alias(r) for i, r in enumerate(runs)]
+    return grouped.select(F.col("prey").alias("Prey"), _aligned(len(runs), fill).alias("values")).select("Prey", *values)
 
 
 def attach_length(matrix: DataFrame, lengths: DataFrame) -> DataFrame:
