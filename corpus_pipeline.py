@@ -17,20 +17,33 @@ from interactome.sources.tables import load_table, materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter; give unlabelled ones the language found.
+    """Drop documents without any letter, null texts included, and write the language found into ``lang``.
 
-    The context trees learn from the documents that have a label.
+    The context trees learn from the documents that have a label.  If none has one, there is nothing to judge by, and
+    every document with a letter stays as it is.
     """
-    found = language_id.identify(docs, language_id.train(docs))
+    model = language_id.train(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     kept = found.where(F.col("found.lang") != language_id.UNDETERMINED)
-    return kept.select(*[F.coalesce("row.lang", "found.lang").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
+    return kept.select(*[F.col("found.lang" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def join_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that of the least id, of each group linked by a similarity of 80% or more in five-word shingles."""
-    found = materialize(ngram_components(docs, percent=80, size=5), "components")
-    dropped = found.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group linked by a similarity of 80% or more in five-word shingles.
+
+    The one with the least id stays, and one without an id only if no other has one.  Rows count one by one, so of equal
+    rows one stays, and rows that share an id are judged by their own texts.  Null and empty texts are linked with nothing
+    and stay.
+    """
+    numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("number"))
+    numbered = materialize(numbered, "numbered")
+    found = materialize(ngram_components(numbered.select("number", "row.text"), "number", percent=80, size=5), "components")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    firsts = found.join(numbered.select("number", "row.doc_id"), "number").groupBy("component_id").agg(F.min(order)["number"].alias("first"), F.count("*").alias("n"))
+    dropped = found.join(firsts.where("n > 1"), "component_id").where("number <> first").select("number")
+    return numbered.join(dropped, "number", "left_anti").select("row.*")
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
