@@ -117,7 +117,8 @@ class ContextTrees:
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
-    return np.array([t is not None and _LETTER.search(t) is not None for t in texts.to_pylist()], bool)
+    # The pattern also finds signs such as ½ and ², which are no letters.
+    return np.array([t is not None and any(found[0].isalpha() for found in _LETTER.finditer(t)) for t in texts.to_pylist()], bool)
 
 
 def _judged(model) -> Callable[[pa.Array], pa.StructArray]:

@@ -78,3 +78,29 @@ def test_pipeline_drops_copies_with_added_text(spark, scratch):
     text = prose(21, 100)
     docs = documents(spark, [(i, t, "en", None, None, "", "", 0) for i, t in enumerate((text, f"{text} {prose(22, 15)}", prose(23, 100)))])
     assert {r.doc_id for r in corpus_pipeline.join_similar(spark, docs, scratch).collect()} == {0, 2}
+
+
+def test_signs_are_no_letters(spark):
+    docs = documents(spark, [(i, t, "en" if i < 2 else None, None, None, "", "", 0) for i, t in enumerate(["the house", "a b c", "½ ² Ⅷ _ 12", "½ é"])])
+    found = {r.doc_id: r.lang for r in language_id.identify(docs, language_id.train(docs)).select("row.doc_id", "found.lang").collect()}
+    assert found == {0: "en", 1: "en", 2: "und", 3: "en"}
+
+
+def test_pipeline_keeps_documents_without_labels(spark, scratch):
+    docs = documents(spark, [(i, t, None, None, None, "", "", 0) for i, t in enumerate([prose(1, 50), prose(2, 50, "de"), "12 34", None, ""])])
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, scratch).collect()) == [0, 1]
+
+
+def test_pipeline_writes_the_language_found(spark, scratch):
+    langs = ("en", "de", "fr")
+    docs = documents(spark, [(i, prose(i, 40, langs[i % 3]), "de" if i == 0 else None if i == 1 else langs[i % 3], None, None, "", "", 0) for i in range(60)])
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, scratch).collect()}
+    assert found == {i: langs[i % 3] for i in range(60)}
+
+
+def test_pipeline_judges_rows_and_not_ids(spark, scratch):
+    a, b = prose(31, 80), prose(32, 80)
+    content = [(5, a), (5, a), (5, b), (7, a + " end"), (None, b), (None, None), (None, None), (9, "")]
+    docs = documents(spark, [(i, t, "en", None, None, "", "", 0) for i, t in content])
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.join_similar(spark, docs, scratch).collect()]
+    assert sorted(kept, key=str) == sorted([(5, a), (5, b), (None, None), (None, None), (9, "")], key=str)
