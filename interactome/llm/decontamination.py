@@ -74,6 +74,8 @@ def _scan(block, window: int) -> Callable[[pa.Array], pa.StructArray]:
         raw, starts, ends, counts, joined, at = _normalised(texts)
         cover = np.zeros(len(starts) + 1, np.int64)
         found: dict[int, set[str]] = {}
+        # How far an item has been compared with the text at each offset between them.
+        compared: dict[tuple[int, int], int] = {}
 
         def word(i: int) -> str:
             return joined[at[i] : at[i] + ends[i] - starts[i]]
@@ -83,11 +85,14 @@ def _scan(block, window: int) -> Callable[[pa.Array], pa.StructArray]:
             text = int(np.searchsorted(counts, first, side="right")) - 1
             low, high = int(counts[text]), int(counts[text + 1])
             for k, place, size in places:
+                if first < compared.get((k, first - place), 0):
+                    continue
                 words, before, after = items[k], 0, size
                 while before < place and first - before > low and words[place - before - 1] == word(first - before - 1):
                     before += 1
                 while place + after < len(words) and first + after < high and words[place + after] == word(first + after):
                     after += 1
+                compared[k, first - place] = first + after
                 if before + after >= min(window, len(words)):
                     cover[first - before] += 1
                     cover[first + after] -= 1

@@ -104,3 +104,10 @@ def test_pipeline_judges_rows_and_not_ids(spark, scratch):
     docs = documents(spark, [(i, t, "en", None, None, "", "", 0) for i, t in content])
     kept = [(r.doc_id, r.text) for r in corpus_pipeline.join_similar(spark, docs, scratch).collect()]
     assert sorted(kept, key=str) == sorted([(5, a), (5, b), (None, None), (None, None), (9, "")], key=str)
+
+
+def test_benchmark_passages_of_one_repeated_word(spark):
+    docs = documents(spark, [(i, t, "en", None, None, "", "", 0) for i, t in enumerate(["7 " * 6000, "x " + "7 " * 9 + "x", "x " + "7 " * 12 + "x"])])
+    items = spark.createDataFrame([(1, "7 " * 300), (2, "7 " * 10 + "8")], "item_id long, text string")
+    found = {r.doc_id: (r.n, r["items"]) for r in decontamination.find_passages(docs, items).selectExpr("row.doc_id", "size(found.hits) n", "found.items").collect()}
+    assert found == {0: (6000, ["1", "2"]), 1: (0, []), 2: (12, ["1", "2"])}
