@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from interactome.functions import strip_space
-from interactome.operators.indexing import dense_product, number_rows
+from interactome.operators.indexing import number_rows
 
 DEFAULT_THRESHOLD = 0.75
 DEFAULT_SETS = 5
@@ -63,11 +63,12 @@ def membership_matrix(sets: DataFrame, baits: DataFrame) -> DataFrame:
     """Element-by-set 0/1 matrix in long form over the union of all sets.
 
     Every union prey gets a row for every listed bait (the dense matrix is the
-    requested output), 1 where the prey is in that bait's set.  Each prey carries
-    its own baits into the product, so the dense result is not shuffled.
+    requested output), 1 where the prey is in that bait's set.  Only the found pairs
+    are shuffled; each prey is spread over the baits afterwards.  The list of baits reaches the driver.
     """
+    listed = [r.bait for r in baits.select("bait").distinct().orderBy("bait").collect()]
     union = sets.groupBy("prey").agg(F.collect_set("bait").alias("_found"))
-    grid = dense_product(union, baits.select("bait").distinct())
+    grid = union.select("prey", "_found", F.explode(F.lit(listed) if listed else F.array().cast("array<string>")).alias("bait"))
     member = F.array_contains("_found", F.col("bait")) & F.col("prey").isNotNull()
     return grid.select("prey", "bait", F.coalesce(member, F.lit(False)).cast("int").alias("member"))
 
@@ -86,7 +87,8 @@ def prey_combinations(sets: DataFrame) -> DataFrame:
 def exclusive_intersections(sets: DataFrame) -> DataFrame:
     """Per observed bait combination, the preys found by exactly those baits."""
     combos = prey_combinations(sets)
-    return combos.groupBy("sets", "degree").agg(F.count(F.lit(1)).alias("size")).select("sets", "degree", "size")
+    # By the baits themselves: joined names can read the same.
+    return combos.groupBy("baits", "sets", "degree").agg(F.count(F.lit(1)).alias("size")).select("sets", "degree", "size")
 
 
 def _rank_order() -> list[Column]:
