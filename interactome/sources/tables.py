@@ -20,6 +20,9 @@ REPORT_COLUMNS = (
     "precursor_id",
 )
 
+#: Spark's setting that removes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<tables_dir>/<name>.parquet``."""
@@ -80,8 +83,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint (a lost executor costs
     a re-read, not a re-computation) but computes the plan only once and
-    stores it in a compact columnar form.
+    stores it in a compact columnar form.  The shuffle files behind the table
+    are freed as soon as it is written, so a job of many steps needs disk for
+    one of them at a time.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    session = df.sparkSession
+    path = scratch_path(session, name)
+    before = session.conf.get(SHUFFLE_CLEANUP, None)
+    session.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        if before is None:
+            session.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            session.conf.set(SHUFFLE_CLEANUP, before)
+    return session.read.parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from interactome.operators.indexing import dense_product, number_rows
 from interactome.plans import upsert
+from interactome.sources.tables import SHUFFLE_CLEANUP, materialize
 
 
 def test_number_rows_is_consecutive_in_order(spark):
@@ -70,3 +71,13 @@ def test_spread_only_touches_narrow_scans(spark, scratch):
     assert spread(narrow).rdd.getNumPartitions() == cores
     wide = spark.range(1000).repartition(cores * 2)
     assert spread(wide) is wide
+
+
+def test_stored_tables_leave_the_session_as_it_was(spark):
+    counts = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+    for value in (None, "false", "true"):
+        if value:
+            spark.conf.set(SHUFFLE_CLEANUP, value)
+        assert sorted(materialize(counts, "counts").collect()) == sorted(counts.collect())
+        assert spark.conf.get(SHUFFLE_CLEANUP, None) == value
+    spark.conf.unset(SHUFFLE_CLEANUP)
