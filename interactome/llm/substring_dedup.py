@@ -34,7 +34,8 @@ ROWS = 3
 #: and share 20 words in a row; these need 19.
 RUN = 8
 SPAN = 12
-_PASSAGES = "id long, start int, end int, core_start int, core_end int, passage long, bands array<long>"
+# Sizes of parts of a passage repeat and pack well; their places in the text would not.
+_PASSAGES = "id long, start int, size int, head int, tail int, passage long, bands array<long>"
 _STRETCHES = "id long, passages array<struct<start: int, end: int, first_id: long>>"
 
 
@@ -108,18 +109,18 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 keys[:, band] = key
             points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
             text = np.searchsorted(counts, chosen, side="right") - 1
-            base = points[bounds[text]]
+            base, last = points[bounds[text]], ends[chosen + WORDS - 1]
             yield pa.RecordBatch.from_arrays(
                 [
                     piece["id"].take(pa.array(text)),
                     pa.array((points[starts[chosen]] - base).astype(np.int32)),
-                    pa.array((points[ends[chosen + WORDS - 1]] - base).astype(np.int32)),
-                    pa.array((points[starts[chosen + SHINGLE]] - base).astype(np.int32)),
-                    pa.array((points[ends[chosen + WORDS - 1 - SHINGLE]] - base).astype(np.int32)),
+                    pa.array((points[last] - points[starts[chosen]]).astype(np.int32)),
+                    pa.array((points[starts[chosen + SHINGLE]] - points[starts[chosen]]).astype(np.int32)),
+                    pa.array((points[last] - points[ends[chosen + WORDS - 1 - SHINGLE]]).astype(np.int32)),
                     pa.array((sums[chosen + width] - sums[chosen]).view(np.int64)),
                     lists(keys.ravel(), np.concatenate([[0], np.cumsum(banded)]) * bands),
                 ],
-                ["id", "start", "end", "core_start", "core_end", "passage", "bands"],
+                ["id", "start", "size", "head", "tail", "passage", "bands"],
             )
 
     return run
@@ -144,7 +145,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         found = batch["found"].flatten()
-        start, end, core_start, core_end, first = (found.field(k).to_numpy().astype(np.int64) for k in range(5))
+        start, size, head, tail, first = (found.field(k).to_numpy().astype(np.int64) for k in range(5))
+        end, core_start, core_end = start + size, start + head, start + size - tail
         equal = found.field(5).to_numpy(zero_copy_only=False)
         text = np.repeat(np.arange(len(batch)), batch["found"].value_lengths().to_numpy())
         owner, low, high = _merged(text[equal], start[equal], end[equal])
@@ -179,7 +181,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     passages = texts_of(texts, held).join(held, "id").mapInArrow(_passages(bands_for(percent)), _PASSAGES)
     passages = materialize(passages, "passages")
     banded = passages.where(F.size("bands") > 0).groupBy("passage")
-    banded = materialize(banded.agg(F.min(F.struct("id", "start", "end")).alias("at"), F.first("bands").alias("bands")), "banded")
+    banded = materialize(banded.agg(F.min(F.struct("id", "start", "size")).alias("at"), F.first("bands").alias("bands")), "banded")
 
     # Passages of one document that overlap also collide; only keys of several documents matter.
     keys = banded.select("passage", F.col("at.id").alias("first"), F.explode("bands").alias("key"))
@@ -191,7 +193,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     blocks = materialize(blocks, "blocks")
     located = banded.join(blocks.select(F.col("id").alias("passage")).distinct(), "passage").select("passage", "at.*")
     located = materialize(located, "located")
-    cut = texts_of(texts, located).join(located, "id").select(F.col("passage").alias("id"), F.expr("substring(text, start + 1, end - start)").alias("text"))
+    cut = texts_of(texts, located).join(located, "id").select(F.col("passage").alias("id"), F.expr("substring(text, start + 1, size)").alias("text"))
     classes = connected_components(open_blocks(blocks, cut, percent, SHINGLE))
 
     ends = passages.groupBy("passage").agg(F.min("id").alias("first"), F.max("id").alias("last"))
@@ -200,9 +202,9 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     known = materialize(known.select("passage", "class", "first", "last"), "repeats")
     across = known.groupBy("class").agg(F.min("first").alias("first_id"), F.max("last").alias("last_id")).where("first_id <> last_id")
     known = known.join(across, "class").select("passage", "first_id", F.expr("first <> last").alias("equal"))
-    place = F.struct("start", "end", "core_start", "core_end", "first_id", "equal")
-    repeats = passages.drop("bands").join(known, "passage").groupBy("id").agg(F.collect_list(place).alias("found"))
-    found = repeats.mapInArrow(_stretches, _STRETCHES)
+    place = ("start", "size", "head", "tail", "first_id", "equal")
+    repeats = materialize(passages.join(known, "passage").select("id", *place), "places")
+    found = repeats.groupBy("id").agg(F.collect_list(F.struct(*place)).alias("found")).mapInArrow(_stretches, _STRETCHES)
     removed = F.filter("passages", lambda p: p["first_id"] != F.col("id"))
     return found.select(
         F.col("id").alias(id_column), F.size("passages").cast("long").alias("n_passages"), F.size(removed).cast("long").alias("n_removed"), "passages"
