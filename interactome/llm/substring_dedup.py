@@ -1,10 +1,10 @@
 """Passages that repeat across documents, found by shared runs of words and MinHash bands.
 
 A passage is a run of 50 words.  Equal passages form a class, wherever they start, so every repeated
-stretch of 50 words or more is found in full, also in mid-sentence and over line breaks.  Passages that start a line or
-a sentence also get MinHash bands; where bands of different documents collide, passages are
-compared exactly, and linked ones join their classes.  Every document but the first of a class
-should lose its passage.
+stretch of 50 words or more is found in full, also in mid-sentence and over line breaks.  Passages that start with
+a line, a sentence or a landmark (a shared run of words chosen by content) also get MinHash bands; where bands of
+different documents collide, passages are compared exactly, and linked ones join their classes.  Every document but
+the first of a class should lose its passage.
 
 Two equal or similar passages have a run of words in common, so only passages with runs that another
 document shares are stored at all.  Runs are sampled by content: of each ``SPAN`` in a row the one with the least
@@ -58,6 +58,17 @@ def _sampled(words: np.ndarray) -> np.ndarray:
     return _least(shingle_numbers(words, np.array([0, len(words)]), RUN)[0], SPAN)
 
 
+def _landmarks(words: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """For each word, whether a shared run starts there that is the least among the ``SPAN`` runs around it.
+
+    Landmarks are at least seven words apart, so passages that start with two of them differ too much to be linked.
+    """
+    runs = shingle_numbers(words, np.array([0, len(words)]), RUN)[0]
+    beyond = np.full(SPAN // 2, ~np.uint64(0))
+    least = _least(np.concatenate([beyond, runs, beyond]), SPAN + 1)
+    return np.append((least == runs) & np.isin(runs, shared), np.zeros(RUN - 1, bool))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's sampled runs."""
     for piece in slices(batches, "text"):
@@ -90,11 +101,13 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             after_stop = np.concatenate([[False], np.isin(raw[ends[:-1] - 1], (33, 46, 63))])
             text_end = np.repeat(counts[1:], np.diff(counts))
             fits = np.arange(len(starts)) + WORDS <= text_end
-            common = np.concatenate([[0], np.cumsum(np.isin(_sampled(words), piece["runs"].flatten().to_numpy().view(np.uint64)))])
+            held = piece["runs"].flatten().to_numpy().view(np.uint64)
+            common = np.concatenate([[0], np.cumsum(np.isin(_sampled(words), held))])
             shared = np.zeros(len(starts), np.int64)
             shared[: len(common) - samples] = common[samples:] - common[:-samples]
             # All runs of a repeated passage are shared, and at least one of a similar passage.
-            similar = fits & (shared > 0) & (opens | after_stop)
+            kinds = np.stack([opens | after_stop, _landmarks(words, held)], axis=1)
+            similar = fits & (shared > 0) & kinds.any(axis=1)
             chosen = np.flatnonzero(similar | (fits & (shared == samples)))
             banded = similar[chosen]
             if not len(chosen):
@@ -107,6 +120,9 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 for row in range(ROWS):
                     key = mix(key * np.uint64(31) + _least(mix(shingles + np.uint64(band * ROWS + row + 1)), width)[chosen[banded]])
                 keys[:, band] = key
+            # Each kind of start has bands of its own: a line and a landmark a few words apart would link a text with itself.
+            kinds = kinds[chosen] & banded[:, None]
+            keys = np.stack([keys, mix(keys + np.uint64(1))], axis=1)[kinds[banded]]
             points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
             text = np.searchsorted(counts, chosen, side="right") - 1
             base, last = points[bounds[text]], ends[chosen + WORDS - 1]
@@ -118,7 +134,7 @@ def _passages(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     pa.array((points[starts[chosen + SHINGLE]] - points[starts[chosen]]).astype(np.int32)),
                     pa.array((points[last] - points[ends[chosen + WORDS - 1 - SHINGLE]]).astype(np.int32)),
                     pa.array((sums[chosen + width] - sums[chosen]).view(np.int64)),
-                    lists(keys.ravel(), np.concatenate([[0], np.cumsum(banded)]) * bands),
+                    lists(keys.ravel(), np.concatenate([[0], np.cumsum(kinds.sum(axis=1))]) * bands),
                 ],
                 ["id", "start", "size", "head", "tail", "passage", "bands"],
             )
@@ -181,7 +197,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     passages = texts_of(texts, held).join(held, "id").mapInArrow(_passages(bands_for(percent)), _PASSAGES)
     passages = materialize(passages, "passages")
     banded = passages.where(F.size("bands") > 0).groupBy("passage")
-    banded = materialize(banded.agg(F.min(F.struct("id", "start", "size")).alias("at"), F.first("bands").alias("bands")), "banded")
+    banded = materialize(banded.agg(F.min(F.struct("id", "start", "size")).alias("at"), F.max_by("bands", F.size("bands")).alias("bands")), "banded")
 
     # Passages of one document that overlap also collide; only keys of several documents matter.
     keys = banded.select("passage", F.col("at.id").alias("first"), F.explode("bands").alias("key"))

@@ -153,6 +153,18 @@ def test_edited_passages_inside_paragraphs(spark):
     assert set(got) == set(range(40)) and all((n > 0) == (i % 2 == 1) for i, n in got.items())
 
 
+def test_edited_passages_in_mid_sentence(spark):
+    content = []
+    for i in range(30):
+        words = re.sub("[.\n]", " ", prose(1000 + i, 80)).split()[:80]
+        edited = [*words[:40], "changed", *words[41:]]
+        for k, copy in enumerate((words, edited)):
+            around = [re.sub("[.\n]", " ", prose(1100 + 4 * i + 2 * k + side, 30)) for side in (0, 1)]
+            content.append((2 * i + k, f"{around[0]} {' '.join(copy)} {around[1]}", None, None, None, "", "", 0))
+    removed = {r.doc_id for r in repeated_passages(documents(spark, content)).collect() if r.n_removed}
+    assert removed <= set(range(1, 60, 2)) and len(removed) >= 27
+
+
 def test_passages_that_start_in_mid_sentence_and_cross_lines(spark):
     content = []
     for i in range(20):
