@@ -34,9 +34,13 @@ def run_summary(report: DataFrame) -> DataFrame:
 
 
 def repeated_rows(report: DataFrame) -> DataFrame:
-    """Groups of rows identical in every column (nulls equal), with their size."""
+    """Groups of rows identical in every column (nulls equal), with their size.
+
+    Rows are brought together before they are counted: hardly any repeat, so counting within each scanned split first
+    would hold nearly the whole split in memory and save no shuffling.
+    """
     cols = report.columns
-    return report.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return report.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def reexported_runs(report: DataFrame) -> DataFrame:

@@ -57,3 +57,8 @@ def test_dense_matrix_is_expanded_after_the_last_shuffle(spark, data_root):
     plan = _plan(jobs.prey_run_matrix(spark, os.path.join(data_root, "sf0.001")))
     above = plan[: plan.index("Generate posexplode(")]
     assert "Exchange" not in above and "Join" not in above, plan
+
+
+def test_repeated_rows_are_counted_after_the_shuffle(spark, data_root):
+    plan = _plan(jobs.repeated_report_rows(spark, os.path.join(data_root, "sf0.001")))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):], plan
