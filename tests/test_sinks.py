@@ -24,3 +24,11 @@ def test_single_file_holds_every_line_in_order(spark, scratch):
     (part,) = glob.glob(os.path.join(scratch, "file", "part-*"))
     with open(part, encoding="utf-8") as f:
         assert f.read() == "".join((t or "") + "\n" for t in texts)
+
+
+def test_lines_of_long_numbers_shrink_by_a_third(spark):
+    # One measured run in ten, with all the digits that normalised values have.
+    cells = F.transform(F.sequence(F.lit(1), F.lit(5000)), lambda i: F.when(i % 10 == 0, (F.abs(F.xxhash64("id", i)) / 1e13).cast("string")).otherwise("0.0"))
+    lines = spark.range(20).select(F.col("id").alias("line_no"), F.array_join(cells, "\t").alias("line"))
+    size, packed = pack_lines(lines).agg(F.sum("size"), F.sum(F.octet_length("packed"))).first()
+    assert packed < 11 * 20 * 500 < size / 3
