@@ -54,3 +54,23 @@ def test_report_means_and_quarantine(spark, scratch):
     assert got == [("P1", "r1", 5.0, 2, 10.0), ("P1", "r2", 4.0, 1, 10.0), ("P2", "r1", 10.0, 1, 20.0)]
     bad = spark.read.parquet(quarantine).collect()
     assert [(r.run, r.n_accessions, r.n_weights) for r in bad] == [("r2", 2, 1)]
+
+
+def test_a_repeated_trigger_counts_its_rows_once(spark, scratch):
+    sums, target = os.path.join(scratch, "sums"), os.path.join(scratch, "means")
+    # Invented report rows of two triggers; the second one is run again, as after a stop before it was recorded.
+    columns = "source_file string, run string, accessions string, mol_weight string, quantity string"
+    first = spark.createDataFrame([("a", "r1", "P1", "1100", "10"), ("a", None, "P1", "3300", "1")], columns)
+    second = spark.createDataFrame([("b", "r1", "P1", "1100", "40"), ("b", "r2", "P2", None, "4")], columns)
+    for trigger, rows in ((0, first), (1, second), (1, second)):
+        report_stream._write_means(rows, trigger, sums, target)
+    got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    assert got == [("P1", "r1", 25.0, 2, 50 / 3), ("P2", "r2", 4.0, 1, None)]
+
+
+def test_means_keep_no_cells_in_memory_between_triggers(spark, scratch):
+    landing, target, quarantine, checkpoint = (os.path.join(scratch, n) for n in ("in", "m", "q", "ck"))
+    _land(landing, "a.tsv", REPORT_HEADER + "r1\tP1\t1100\t10\tx\tG\t_A_.2\n", 1_000)
+    queries = report_stream.start_prey_run_means(spark, landing, target, quarantine, checkpoint)
+    report_stream.run_until_done(queries)
+    assert all(not q.lastProgress["stateOperators"] for q in queries)
