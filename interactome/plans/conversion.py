@@ -31,7 +31,7 @@ from interactome.operators.reshape import observations, split_mismatches
 from interactome.operators.shared_peptides import apportion_intensity
 from interactome.sources.tsv import read_report_files
 from interactome.sources.sinks import write_lines, write_table
-from interactome.sources.tables import clean_report
+from interactome.sources.tables import GROUPING_INPUT, clean_report
 from interactome.sources.tables import materialize as materialize_table
 
 # How many malformed rows an error message lists.
@@ -86,7 +86,7 @@ def matrix_parts(report: DataFrame, materialize: bool = True) -> MatrixParts:
     """
     flagged = cell_stats(observations(report, keep_mismatched=True))
     if materialize:
-        flagged = materialize_table(flagged, "cells")
+        flagged = materialize_table(flagged, "cells", GROUPING_INPUT)
     bad = flagged.filter(F.col("mismatched")).agg(F.sum("n_obs")).first()[0] or 0
     stats = flagged.filter(~F.col("mismatched")).drop("mismatched")
     return MatrixParts(stats, prey_run_means(stats), prey_lengths(stats), int(bad))
@@ -123,7 +123,7 @@ def apportioned_matrix_file(report: DataFrame, target: str) -> DataFrame:
     """
     clean = prepare_report(report)
     parts = sound_parts(clean)
-    cells = materialize_table(apportion_intensity(clean), "apportioned")
+    cells = materialize_table(apportion_intensity(clean), "apportioned", GROUPING_INPUT)
     write_cells(parts, cells, target)
     return cells
 

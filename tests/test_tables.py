@@ -5,8 +5,11 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from interactome.llm.substring_dedup import repeated_passages
-from interactome.sources.tables import checkpoint_root, discard, materialize
+from interactome.plans.conversion import matrix_parts
+from interactome.sources.tables import TASK_INPUT, checkpoint_root, discard, materialize
 
 
 def _folders(spark, name: str) -> set[str]:
@@ -29,3 +32,19 @@ def test_repeated_passages_keep_only_the_places_they_return(spark):
     left = {name for name in steps if _folders(spark, name) - before[name]}
     assert "places" in left and not left & {"runs", "held", "banded", "cut", "passages"}
     assert sorted((r.doc_id, r.n_removed) for r in found.collect()) == [(1, 0), (2, 1)]
+
+
+def test_grouping_a_larger_report_takes_more_tasks(spark):
+    # Made-up accessions that hardly compress, so that few rows fill several tasks.
+    prey = F.sha2(F.col("id").cast("string"), 512)
+    columns = {"source_file": F.lit("f"), "run": F.lit("a"), "accessions": prey, "mol_weight": F.lit("1100"), "quantity": F.lit("5")}
+    report = spark.range(400_000).select(*[value.alias(name) for name, value in columns.items()])
+    by_cores = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = [spark.conf.get(key) for key in TASK_INPUT]
+    spark.conf.set(by_cores, "false")
+    try:
+        stats = matrix_parts(report).stats
+    finally:
+        spark.conf.unset(by_cores)
+    assert len(stats.inputFiles()) > 1 and stats.count() == 400_000
+    assert [spark.conf.get(key) for key in TASK_INPUT] == before
